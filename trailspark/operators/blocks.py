@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trailspark.functions import block_id
 from trailspark.operators.motion import leg_columns
-from trailspark.operators.series import previous_in_series, segmented_running_totals
+from trailspark.operators.series import SERIES_ORDER, previous_in_series, segmented_running_totals
 
 DEFAULT_PAUSE_MINUTES = 10
 
@@ -26,7 +26,7 @@ def mark_pauses(kept: DataFrame, pause_minutes: float = DEFAULT_PAUSE_MINUTES) -
     ``gap`` is at least the threshold, else 0) and the struct ``_prev2``.
     ``kept`` must carry the time bucket column.
     """
-    with_prev = previous_in_series(kept, ["epoch_s", "lat", "lon", "hr"], "_prev2")
+    with_prev = previous_in_series(kept, ["epoch_s", "lat", "lon", "ele", "hr"], "_prev2")
     gap = F.col("epoch_s") - F.col("_prev2")["epoch_s"]
     flag = F.when(gap >= F.lit(int(pause_minutes * 60)), 1).otherwise(0)
     return with_prev.withColumn("gap", gap).withColumn("new_block", flag.cast("int"))
@@ -37,13 +37,18 @@ def block_legs(marked: DataFrame) -> DataFrame:
 
     A point's predecessor within its block is its series predecessor unless
     the point opens a block, so this reuses ``_prev2`` without another window.
-    Adds ``dt``, ``d_m``, ``speed_kmh`` and ``mid_hr`` (mean of this and the
-    previous heart rate in the block).
+    Adds ``dt``, ``d_m``, ``speed_kmh``, ``mid_hr`` (mean of this and the
+    previous heart rate in the block) and ``prev_ele`` (previous elevation in
+    the block).
     """
     in_block = F.when(F.col("new_block") == 0, F.col("_prev2"))
     legs = marked.withColumn("_bprev", in_block)
     legs = legs.withColumns(leg_columns("_bprev"))
-    return legs.withColumn("mid_hr", 0.5 * (F.col("hr") + F.col("_bprev")["hr"])).drop("_bprev")
+    return (
+        legs.withColumn("mid_hr", 0.5 * (F.col("hr") + F.col("_bprev")["hr"]))
+        .withColumn("prev_ele", F.col("_bprev")["ele"])
+        .drop("_bprev")
+    )
 
 
 def number_blocks(legs: DataFrame) -> DataFrame:
@@ -66,15 +71,26 @@ def time_weighted_mean(value: Column, weight: Column) -> Column:
     return F.try_divide(F.sum(weight * value), F.sum(weight).cast("double"))
 
 
-def summarize_blocks(points: DataFrame) -> DataFrame:
+def summarize_blocks(points: DataFrame, with_facts: bool = False) -> DataFrame:
     """One row per block from enriched points (needs ``mid_hr`` and ``dt``).
 
     Grouped by the numeric block key so the aggregate can pre-aggregate on
-    the map side; the string id is carried along.
+    the map side; the string id is carried along.  ``with_facts`` adds the
+    block's start instant ``start_epoch`` and its first and last points in
+    block order (structs ``first_point`` / ``last_point`` with ``lat``, ``lon``).
     """
     duration_s = F.max("elapsed_s")
     total_km = F.max("cum_km")
+    facts = []
+    if with_facts:
+        order_key = F.struct(*SERIES_ORDER)
+        facts = [
+            F.min("epoch_s").alias("start_epoch"),
+            F.min(order_key).alias("first_point"),
+            F.max(order_key).alias("last_point"),
+        ]
     summary = points.groupBy("athlete", "activity_type", "seq").agg(
+        *facts,
         F.min("time").alias("block_start_time"),
         total_km.alias("block_total_distance_km"),
         (duration_s / 60.0).alias("block_duration_minutes"),
@@ -90,4 +106,5 @@ def summarize_blocks(points: DataFrame) -> DataFrame:
         "block_duration_minutes",
         "block_avg_speed_kmh",
         "block_avg_heart_rate",
+        *(["seq", "start_epoch", "first_point", "last_point"] if with_facts else []),
     )
