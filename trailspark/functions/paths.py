@@ -22,23 +22,29 @@ LOADABLE_PATH_PATTERN = rf"^gpx/([{ATHLETE_CHARS}]+)/([^/]+)$"
 ATHLETE_PATTERN = rf"^[{ATHLETE_CHARS}]+$"
 
 
+def _group(path: Column, pattern: str, idx: int) -> Column:
+    # Every group of these patterns matches at least one character, so an
+    # empty extraction means the path does not have the form at all.
+    return F.nullif(F.regexp_extract(path, pattern, idx), F.lit(""))
+
+
 def catalog_athlete(path: Column) -> Column:
     """Athlete folder of a well-formed activity path, else NULL."""
-    return F.when(path.rlike(CATALOG_PATH_PATTERN), F.regexp_extract(path, CATALOG_PATH_PATTERN, 1))
+    return _group(path, CATALOG_PATH_PATTERN, 1)
 
 
 def catalog_activity_type(path: Column) -> Column:
     """Activity type written after the last hyphen of the file name, else NULL."""
-    return F.when(path.rlike(CATALOG_PATH_PATTERN), F.regexp_extract(path, CATALOG_PATH_PATTERN, 2))
+    return _group(path, CATALOG_PATH_PATTERN, 2)
 
 
 def loadable_athlete(path: Column) -> Column:
     """Athlete of a path one folder below gpx/, NULL for any other layout."""
-    return F.when(path.rlike(LOADABLE_PATH_PATTERN), F.regexp_extract(path, LOADABLE_PATH_PATTERN, 1))
+    return _group(path, LOADABLE_PATH_PATTERN, 1)
 
 
 def loadable_file_name(path: Column) -> Column:
-    return F.when(path.rlike(LOADABLE_PATH_PATTERN), F.regexp_extract(path, LOADABLE_PATH_PATTERN, 2))
+    return _group(path, LOADABLE_PATH_PATTERN, 2)
 
 
 def matching_types(file_name: Column, types: list[str]) -> Column:
@@ -49,8 +55,8 @@ def matching_types(file_name: Column, types: list[str]) -> Column:
     """
     if not types:
         return F.array().cast("array<string>")
-    candidates = F.array(*[F.lit(t) for t in types])
-    return F.filter(candidates, lambda t: file_name.endswith(F.concat(t, F.lit(".gpx"))))
+    matches = [F.when(file_name.endswith(f"{t}.gpx"), F.lit(t)) for t in types]
+    return F.array_compact(F.array(*matches))
 
 
 def folder(path: Column) -> Column:

@@ -25,8 +25,10 @@ def strip_blanks(text: Column) -> Column:
 def epoch_seconds(time_text: Column) -> Column:
     """Whole epoch seconds of an ISO-8601 instant text, NULL when unusable."""
     t = strip_blanks(time_text)
+    # The pattern admits only complete instants, which a plain cast parses
+    # exactly; impossible dates and times still come out NULL.
     no_fraction = F.regexp_replace(t, r"\.\d+", "")
-    parsed = F.try_to_timestamp(no_fraction, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    parsed = no_fraction.try_cast("timestamp")
     return F.when(t.rlike(ISO_INSTANT_PATTERN), F.unix_seconds(parsed)).cast("bigint")
 
 

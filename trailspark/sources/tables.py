@@ -23,8 +23,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Schema of the activity type reference table.
+ACTIVITY_TYPES_DDL = "activity_type string, loaded_by_default boolean, rest_speed_kmh double"
+
+KNOWN_SCHEMAS = {TRACK_POINTS: TRACK_POINTS_DDL, GPX_FILES: GPX_FILES_DDL, ACTIVITY_TYPES: ACTIVITY_TYPES_DDL}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """Read a dataset table; known tables use their declared schema (no footer scan)."""
+    reader = spark.read
+    if name in KNOWN_SCHEMAS:
+        reader = reader.schema(KNOWN_SCHEMAS[name])
+    return reader.parquet(table_path(root, name))
 
 
 def track_points(spark: SparkSession, root: str) -> DataFrame:
