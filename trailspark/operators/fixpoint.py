@@ -1,0 +1,90 @@
+"""Per-series simulation of the repeated rest filter (numpy only).
+
+Shipped to Python workers by value, so it depends on numpy and pandas alone.
+"""
+
+from __future__ import annotations
+
+# Mean Earth radius in metres (the same sphere as the Spark expressions).
+EARTH_RADIUS_M = 6371000.0
+
+ROUNDS_SCHEMA = "athlete string, activity_type string, rounds_to_empty int"
+
+
+def _haversine_np(lat, lon, plat, plon):
+    import numpy as np
+
+    lat_r, plat_r = np.radians(lat), np.radians(plat)
+    dlat = np.nan_to_num(lat_r - plat_r, nan=0.0)
+    dlon = np.nan_to_num(np.radians(lon) - np.radians(plon), nan=0.0)
+    a = np.sin(dlat / 2) ** 2 + np.cos(lat_r) * np.cos(plat_r) * np.sin(dlon / 2) ** 2
+    a = np.where(a > 1.0, 1.0, a)
+    d = EARTH_RADIUS_M * 2 * np.arctan2(np.sqrt(a), np.sqrt(1 - a))
+    return np.nan_to_num(d, nan=0.0)
+
+
+def rounds_to_empty(series: "pd.DataFrame", limit: float) -> int:
+    """Rounds until the repeated rest filter has removed every point of one series.
+
+    Each round recomputes speeds against the surviving predecessor and drops
+    points slower than ``limit``; the first survivor has speed 0 and always
+    goes.  Only points whose predecessor changed (and the new first point)
+    can change speed, so each round looks at those alone: linear work over
+    the whole run, however many rounds it takes.
+    """
+    import numpy as np
+
+    n = len(series)
+    t = series["epoch_s"].to_numpy(dtype="int64")
+    lat = series["lat"].to_numpy(dtype="float64", na_value=np.nan)
+    lon = series["lon"].to_numpy(dtype="float64", na_value=np.nan)
+    prev = np.arange(-1, n - 1)
+    nxt = np.arange(1, n + 1)
+    alive = np.ones(n, dtype=bool)
+    candidates = np.arange(n)
+    head, rounds = 0, 0
+    while alive.any():
+        rounds += 1
+        cand = candidates[alive[candidates]]
+        p = prev[cand]
+        has_prev = p >= 0
+        pp = np.where(has_prev, p, 0)
+        d = np.where(has_prev, _haversine_np(lat[cand], lon[cand], lat[pp], lon[pp]), 0.0)
+        dt = np.where(has_prev, t[cand] - t[pp], 0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            v = np.where(dt != 0, 3.6 * d / dt, 0.0)
+        drop = cand[(v < limit) | ~has_prev]
+        alive[drop] = False
+        changed = set()
+        for i in drop:
+            a, b = prev[i], nxt[i]
+            if a >= 0:
+                nxt[a] = b
+            if b < n:
+                prev[b] = a
+                changed.add(b)
+            if i == head:
+                head = b
+        candidates = np.array(sorted(j for j in changed if j < n and alive[j]), dtype="int64")
+        if head < n and alive[head] and head not in changed:
+            candidates = np.append(candidates, head)
+    return rounds
+
+
+
+def series_rounds(order: list[str]):
+    """``applyInPandas`` function: one row (athlete, type, rounds_to_empty) per series."""
+
+    def per_series(pdf):
+        import pandas as pd
+
+        pdf = pdf.sort_values(order, na_position="first", kind="mergesort").reset_index(drop=True)
+        return pd.DataFrame(
+            {
+                "athlete": [pdf["athlete"].iat[0]],
+                "activity_type": [pdf["activity_type"].iat[0]],
+                "rounds_to_empty": [rounds_to_empty(pdf, float(pdf["_limit"].iat[0]))],
+            }
+        )
+
+    return per_series

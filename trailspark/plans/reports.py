@@ -337,7 +337,8 @@ def approx_distinct_cells(spark: SparkSession, root: str, rsd: float = 0.01) ->
     """Approximate distinct ~100 m cells visited per athlete (HyperLogLog++)."""
     cells = _cells(point_table(spark, root), FINE_CELLS_PER_DEGREE)
     return cells.groupBy("athlete").agg(
-        F.approx_count_distinct(F.struct("cell_lat", "cell_lon"), rsd).cast("double").alias("cells")
+        # One well-mixed 64-bit key per cell hashes better than a struct of two.
+        F.approx_count_distinct(F.xxhash64("cell_lat", "cell_lon"), rsd).cast("double").alias("cells")
     )
 
 
