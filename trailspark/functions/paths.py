@@ -44,7 +44,8 @@ def loadable_athlete(path: Column) -> Column:
 
 
 def loadable_file_name(path: Column) -> Column:
-    return _group(path, LOADABLE_PATH_PATTERN, 2)
+    """File name of a path (meaningful where ``loadable_athlete`` is not NULL)."""
+    return F.substring_index(path, "/", -1)
 
 
 def matching_types(file_name: Column, types: list[str]) -> Column:

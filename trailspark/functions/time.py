@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 
 
+# Characters removed from both ends of time and sensor text (the ASCII white space).
+BLANKS = " \t\n\r\f\u000b"
+
+
 def strip_blanks(text: Column) -> Column:
     """Remove leading and trailing white space of any kind (not only spaces)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.trim(text, F.lit(BLANKS))
 
 
 def epoch_seconds(time_text: Column) -> Column:
@@ -27,7 +31,7 @@ def epoch_seconds(time_text: Column) -> Column:
     t = strip_blanks(time_text)
     # The pattern admits only complete instants, which a plain cast parses
     # exactly; impossible dates and times still come out NULL.
-    no_fraction = F.regexp_replace(t, r"\.\d+", "")
+    no_fraction = F.when(t.contains("."), F.regexp_replace(t, r"\.\d+", "")).otherwise(t)
     parsed = no_fraction.try_cast("timestamp")
     return F.when(t.rlike(ISO_INSTANT_PATTERN), F.unix_seconds(parsed)).cast("bigint")
 

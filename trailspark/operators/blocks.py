@@ -29,7 +29,7 @@ def mark_pauses(kept: DataFrame, pause_minutes: float = DEFAULT_PAUSE_MINUTES) -
     with_prev = previous_in_series(kept, ["epoch_s", "lat", "lon", "ele", "hr"], "_prev2")
     gap = F.col("epoch_s") - F.col("_prev2")["epoch_s"]
     flag = F.when(gap >= F.lit(int(pause_minutes * 60)), 1).otherwise(0)
-    return with_prev.withColumn("gap", gap).withColumn("new_block", flag.cast("int"))
+    return with_prev.withColumns({"gap": gap, "new_block": flag.cast("int")})
 
 
 def block_legs(marked: DataFrame) -> DataFrame:
@@ -44,11 +44,9 @@ def block_legs(marked: DataFrame) -> DataFrame:
     in_block = F.when(F.col("new_block") == 0, F.col("_prev2"))
     legs = marked.withColumn("_bprev", in_block)
     legs = legs.withColumns(leg_columns("_bprev"))
-    return (
-        legs.withColumn("mid_hr", 0.5 * (F.col("hr") + F.col("_bprev")["hr"]))
-        .withColumn("prev_ele", F.col("_bprev")["ele"])
-        .drop("_bprev")
-    )
+    return legs.withColumns(
+        {"mid_hr": 0.5 * (F.col("hr") + F.col("_bprev")["hr"]), "prev_ele": F.col("_bprev")["ele"]}
+    ).drop("_bprev")
 
 
 def number_blocks(legs: DataFrame) -> DataFrame:
@@ -58,12 +56,13 @@ def number_blocks(legs: DataFrame) -> DataFrame:
     time share their running values.
     """
     totals = segmented_running_totals(legs, flag="new_block", amount="d_m")
-    return (
-        totals.withColumn("block_id", block_id(F.col("athlete"), F.col("activity_type"), F.col("seq")))
-        .withColumn("cum_km", F.col("seg_total") / 1000.0)
-        .withColumn("elapsed_s", (F.col("epoch_s") - F.col("seg_start")).cast("bigint"))
-        .drop("seg_total", "seg_start")
-    )
+    return totals.withColumns(
+        {
+            "block_id": block_id(F.col("athlete"), F.col("activity_type"), F.col("seq")),
+            "cum_km": F.col("seg_total") / 1000.0,
+            "elapsed_s": (F.col("epoch_s") - F.col("seg_start")).cast("bigint"),
+        }
+    ).drop("seg_total", "seg_start")
 
 
 def time_weighted_mean(value: Column, weight: Column) -> Column:

@@ -95,17 +95,17 @@ def segmented_running_totals(
     whole = Window.partitionBy(*part)
     flag_c, amount_c = F.col(flag), F.col(amount)
 
-    local = (
-        df.withColumn("_lseq", F.sum(flag_c).over(upto))
-        .withColumn("_run", F.sum(amount_c).over(upto))
-        .withColumn("_before", F.col("_run") - F.sum(amount_c).over(same_time))
-    )
-    local = (
-        local.withColumn("_base", F.max(F.when(flag_c == 1, F.col("_before"))).over(upto))
-        .withColumn("_lstart", F.max(F.when(flag_c == 1, F.col(epoch_col))).over(upto))
-        .withColumn("_bflags", F.sum(flag_c).over(whole))
-        .withColumn("_bfirst", F.min(epoch_col).over(whole))
+    local = df.withColumns(
+        {
+            "_lseq": F.sum(flag_c).over(upto),
+            "_run": F.sum(amount_c).over(upto),
+            "_tie": F.sum(amount_c).over(same_time),
+            "_lstart": F.max(F.when(flag_c == 1, F.col(epoch_col))).over(upto),
+            "_bflags": F.sum(flag_c).over(whole),
+            "_bfirst": F.min(epoch_col).over(whole),
+        }
     )
+    local = local.withColumn("_base", F.max(F.when(flag_c == 1, F.col("_run") - F.col("_tie"))).over(upto))
 
     per_bucket = local.groupBy(*part).agg(
         F.sum(flag_c).alias("_nflags"),
@@ -113,18 +113,22 @@ def segmented_running_totals(
         F.coalesce(F.max("_lstart"), F.min(epoch_col)).alias("_tail_start"),
     )
     by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
-    per_bucket = per_bucket.withColumn(
-        "_before_flags",
-        F.coalesce(F.sum("_nflags").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).withColumn(
-        "_grp",
-        F.sum(F.when(F.col("_nflags") > 0, 1).otherwise(0)).over(
-            by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
+    per_bucket = per_bucket.withColumns(
+        {
+            "_before_flags": F.coalesce(
+                F.sum("_nflags").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            ),
+            "_grp": F.sum(F.when(F.col("_nflags") > 0, 1).otherwise(0)).over(
+                by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            ),
+        }
     )
     in_group = Window.partitionBy(*keys, "_grp").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_bucket = per_bucket.withColumn("_grp_total", F.sum(F.coalesce(F.col("_tail"), F.lit(0.0))).over(in_group)).withColumn(
-        "_grp_start", F.first("_tail_start").over(in_group)
+    per_bucket = per_bucket.withColumns(
+        {
+            "_grp_total": F.sum(F.coalesce(F.col("_tail"), F.lit(0.0))).over(in_group),
+            "_grp_start": F.first("_tail_start").over(in_group),
+        }
     )
     carry = per_bucket.select(
         *part,
@@ -135,21 +139,18 @@ def segmented_running_totals(
 
     out = local.join(carry, on=part, how="left")
     open_segment = F.col("_lseq") == 0
-    return (
-        out.withColumn("seq", (F.col("_before_flags") + F.col("_lseq")).cast("bigint"))
-        .withColumn(
-            "seg_total",
-            F.col("_run")
+    return out.withColumns(
+        {
+            "seq": (F.col("_before_flags") + F.col("_lseq")).cast("bigint"),
+            "seg_total": F.col("_run")
             - F.coalesce(F.col("_base"), F.lit(0.0))
             + F.when(open_segment, F.coalesce(F.col("_carry_total"), F.lit(0.0))).otherwise(F.lit(0.0)),
-        )
-        .withColumn(
-            "seg_start",
-            F.when(open_segment, F.coalesce(F.col("_carry_start"), F.col("_bfirst"))).otherwise(F.col("_lstart")),
-        )
-        .drop(
-            "_lseq", "_run", "_before", "_base", "_lstart", "_bflags", "_bfirst",
-            "_before_flags", "_carry_total", "_carry_start",
-        )
+            "seg_start": F.when(open_segment, F.coalesce(F.col("_carry_start"), F.col("_bfirst"))).otherwise(
+                F.col("_lstart")
+            ),
+        }
+    ).drop(
+        "_lseq", "_run", "_tie", "_base", "_lstart", "_bflags", "_bfirst",
+        "_before_flags", "_carry_total", "_carry_start",
     )
 
