@@ -1,7 +1,7 @@
 """Activity type reference data: which types load by default, rest speeds.
 
-The reference table is tiny and fixed, so its few rows become literals in
-the plan (a CASE expression, an ``isin`` list) instead of a join.  Its size is
+The activity type table is tiny and fixed, so its few rows become literals
+in the plan (a CASE expression, a list of file suffixes) instead of a join.  Its size is
 checked before it is brought to the driver; a table beyond the bound is
 rejected rather than silently collected.
 """
