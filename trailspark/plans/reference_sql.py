@@ -294,3 +294,20 @@ FROM spans a JOIN spans b
   ON a.athlete = b.athlete AND a.activity_type = b.activity_type AND a.file_path < b.file_path
  AND a.s < b.e AND b.s < a.e
 """
+
+ATHLETE_FITNESS_TREND_SQL = _PIPELINE_CTES + """
+SELECT athlete, CAST(date_trunc('month', make_timestamp(epoch_s * 1000000)) AS DATE) AS month,
+       CAST(sum(dt) AS BIGINT) AS seconds,
+       sum(CASE WHEN hr IS NOT NULL THEN dt * hr END)
+         / nullif(CAST(sum(CASE WHEN hr IS NOT NULL THEN dt END) AS DOUBLE), 0) AS avg_hr
+FROM enriched
+WHERE activity_type = 'Ride' AND speed_kmh >= 20 AND speed_kmh < 30 AND dt > 0
+GROUP BY 1, 2
+"""
+ATHLETE_SUMMARY_SQL = _PIPELINE_CTES + """
+SELECT athlete, count(*) AS blocks, count(DISTINCT activity_type) AS activity_types,
+       sum(block_total_distance_km) AS total_km, sum(block_duration_minutes / 60.0) AS total_hours,
+       CAST(min(make_timestamp(start_epoch * 1000000)) AS DATE) AS first_day,
+       CAST(max(make_timestamp(start_epoch * 1000000)) AS DATE) AS last_day
+FROM block GROUP BY athlete
+"""

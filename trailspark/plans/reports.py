@@ -399,3 +399,46 @@ def heart_rate_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def published_points(spark: SparkSession, root: str) -> DataFrame:
     return publish_points(enriched_feed(spark, root))
+
+
+# ------------------------------------------------------- added summaries
+
+# Cycling speed band (km/h) in which heart rate is compared month to month.
+FITNESS_BAND_KMH = (20.0, 30.0)
+
+
+def athlete_fitness_trend(spark: SparkSession, root: str, band: tuple[float, float] = FITNESS_BAND_KMH) -> DataFrame:
+    """Monthly time-weighted heart rate of cycling within a fixed speed band.
+
+    At a fixed speed a falling heart rate suggests rising fitness.  Per
+    athlete and UTC month of the point: ``seconds`` in the band and
+    ``avg_hr`` = Σ(dt·hr) / Σ dt over band points with a heart rate.
+    """
+    e = enriched_feed(spark, root)
+    low, high = band
+    riding = e.where(
+        (F.col("activity_type") == CYCLING) & (F.col("speed_kmh") >= low) & (F.col("speed_kmh") < high)
+        & F.col("dt").isNotNull() & (F.col("dt") > 0)
+    )
+    month = F.trunc(utc_date(F.col("epoch_s")), "month")
+    with_hr = F.col("hr").isNotNull()
+    return riding.groupBy("athlete", month.alias("month")).agg(
+        F.sum("dt").alias("seconds"),
+        F.try_divide(
+            F.sum(F.when(with_hr, F.col("dt") * F.col("hr"))), F.sum(F.when(with_hr, F.col("dt"))).cast("double")
+        ).alias("avg_hr"),
+    )
+
+
+def athlete_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per athlete: blocks, activity types, km, hours and first and last active UTC day."""
+    facts = block_table_facts(spark, root)
+    day = utc_date(F.col("start_epoch"))
+    return facts.groupBy("athlete").agg(
+        F.count(F.lit(1)).alias("blocks"),
+        F.countDistinct("activity_type").alias("activity_types"),
+        F.sum("block_total_distance_km").alias("total_km"),
+        F.sum(F.col("block_duration_minutes") / 60.0).alias("total_hours"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+    )
