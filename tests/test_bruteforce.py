@@ -216,3 +216,11 @@ def test_incremental_refresh_equals_full_rebuild(spark, small_root):
     refreshed = jobs.incremental_block_refresh(spark, small_root)
     full = jobs.preprocess_blocks(spark, small_root)
     assert_same_rows(refreshed.toPandas(), full.toPandas())
+
+
+def test_approx_active_days(spark, odd_root):
+    timed = points.timed(points.loaded_feed(spark, odd_root)).toPandas()
+    exact = (timed["epoch_s"] // 86400).groupby(timed["athlete"]).nunique()
+    got = reports.approx_active_days(spark, odd_root).toPandas().set_index("athlete")["days"]
+    assert set(got.index) == set(exact.index)
+    assert ((got - exact).abs() <= 0.05 * exact).all()

@@ -138,3 +138,14 @@ def test_invariants_on_feed(spark, small_root):
     assert per_series.where((F.col("low") != 0) | (F.col("top") + 1 != F.col("n"))).isEmpty()
     legs = e.groupBy("block_id").agg((F.sum("d_m") / 1000 - F.max("cum_km")).alias("diff"))
     assert legs.where(F.abs("diff") > 1e-6).isEmpty()
+
+
+def test_results_do_not_depend_on_ansi_mode(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    expected = sorted(map(tuple, summarize_blocks(enrich(fixture_points(spark), Params())).collect()))
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        got = sorted(map(tuple, summarize_blocks(enrich(fixture_points(spark), Params())).collect()))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert got == expected
