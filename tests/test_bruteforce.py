@@ -204,6 +204,16 @@ def test_clusters_assign_nearest_center(spark, small_root):
     out = analytics.rider_clusters(spark, small_root).toPandas()
     assert out["cluster"].between(0, analytics.RIDE_CLUSTERS - 1).all()
     assert (out.groupby("cluster").size() == out.groupby("cluster")["cluster_rides"].first()).all()
+    # At convergence every ride is nearest to the centroid of its own cluster
+    # (in the standardized space the model works in).
+    cols = ["block_total_distance_km", "block_avg_speed_kmh", "block_avg_heart_rate"]
+    x = out[cols].to_numpy()
+    z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    labels = out["cluster"].to_numpy()
+    centers = {c: z[labels == c].mean(axis=0) for c in np.unique(labels)}
+    for row, label in zip(z, labels):
+        dist = {c: float(np.sum((row - m) ** 2)) for c, m in centers.items()}
+        assert dist[label] <= min(dist.values()) + 1e-9
 
 
 def test_exploration_session_registers_views(spark, small_root):
