@@ -118,3 +118,22 @@ def test_folder_round_trip(spark, tmp_path):
     point_path, _ = preprocess_folder(spark, str(root), str(tmp_path / "out"), Params())
     assert os.path.isdir(point_path) and point_path.endswith(POINT_DIR)
     assert spark.read.parquet(point_path).count() == 5
+
+
+def test_folder_xml_source_matches_object_parser(spark, tmp_path):
+    """The splittable XML file source and the per-object parser give the same points."""
+    root = tmp_path / "dataset"
+    (root / "gpx" / "ann").mkdir(parents=True)
+    doc = HEAD + "".join([
+        pt(60.0, 10.0, 100.5, "2015-06-01T08:00:00Z", "<gpxtpx:hr>100</gpxtpx:hr><gpxtpx:cad>80</gpxtpx:cad>"),
+        pt(60.001, 10.0, "abc", " 2015-06-01T08:00:20Z", " lost fix <ns3:hr>101</ns3:hr>", prefix="ns3"),
+        pt(60.002, 10.0, 99.0, "2015-06-01T08:00:40Z"),
+        pt(9, 1),
+    ]) + TAIL
+    (root / "gpx" / "ann" / "1-Ride.gpx").write_text(doc)
+    (root / "gpx" / "ann" / "2-Run.gpx").write_text(HEAD + pt(61.0, 11.0, 5.0, "2015-06-02T08:00:00Z"))
+    cols = list(gpx.SCANNED_COLUMNS)
+    by_folder = sorted(map(tuple, gpx.scan_folder(spark, str(root)).select(*cols).collect()), key=str)
+    by_object = gpx.scan_points(gpx.objects_from_folder(spark, str(root))).select(*cols)
+    by_object = sorted(map(tuple, by_object.collect()), key=str)
+    assert by_folder == by_object
