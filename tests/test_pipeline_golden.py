@@ -149,3 +149,19 @@ def test_results_do_not_depend_on_ansi_mode(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert got == expected
+
+
+def test_collapsing_copies_gives_the_same_tables(spark, odd_root):
+    """Pre-aggregating exact copies changes the plan, not the published rows."""
+    from tests.compare import assert_same_rows
+    from trailspark.plans.points import loaded_feed, params_for
+
+    params = params_for(spark, odd_root)
+    loaded = loaded_feed(spark, odd_root, params)
+    collapsed = Params(types=params.types, collapse_copies=True)
+    plain = enrich(loaded, params)
+    folded = enrich(loaded, collapsed)
+    assert_same_rows(publish_points(folded).toPandas(), publish_points(plain).toPandas())
+    assert_same_rows(summarize_blocks(folded).toPandas(), summarize_blocks(plain).toPandas())
+    cols = ["block_id", "epoch_s", "file_path", "lat", "lon", "hr", "mid_hr", "gap", "new_block", "prev_ele"]
+    assert_same_rows(folded.select(*cols).toPandas(), plain.select(*cols).toPandas())

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from trailspark.functions import coordinate_deltas, epoch_seconds
 from trailspark.operators.blocks import DEFAULT_PAUSE_MINUTES, block_legs, mark_pauses, number_blocks, summarize_blocks
-from trailspark.operators.motion import drop_points_at_rest, first_speed_pass
+from trailspark.operators.motion import drop_points_at_rest, first_speed_pass, rest_threshold
 from trailspark.operators.series import DEFAULT_BUCKET_SECONDS
 from trailspark.sources import tables
 from trailspark.sources.activity_types import ActivityTypes
@@ -50,6 +50,9 @@ class Params:
     pause_minutes: float = DEFAULT_PAUSE_MINUTES
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS
     types: ActivityTypes = field(default_factory=ActivityTypes)
+    # Pre-aggregate exact copies (re-delivered recordings) before the series
+    # windows: costs one extra shuffle, bounds the work of copy-heavy feeds.
+    collapse_copies: bool = False
 
 
 def params_for(spark: SparkSession, root: str, **overrides) -> Params:
@@ -77,10 +80,44 @@ def kept_points(loaded: DataFrame, params: Params) -> DataFrame:
 
 def enrich(loaded: DataFrame, params: Params) -> DataFrame:
     """Steps 2-6 on loaded points: every per-point column of the pipeline."""
+    if params.collapse_copies:
+        return _enrich_collapsed(loaded, params)
     marked = mark_pauses(kept_points(loaded, params), params.pause_minutes)
     return number_blocks(block_legs(marked))
 
 
+def _enrich_collapsed(loaded: DataFrame, params: Params) -> DataFrame:
+    """``enrich`` over distinct rows with a copy count, copies restored at the end.
+
+    Copies of a row are adjacent in series order, so every copy after the
+    first has a zero gap, distance and speed: at rest for a type whose rest
+    speed is above 0 (dropped by the filter), otherwise kept with zero legs
+    and the same block, running distance and elapsed time as the first.
+    """
+    counted = loaded.groupBy(*loaded.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    limit = rest_threshold(F.col("activity_type"), params.types.rest_speeds)
+    counted = counted.withColumn(
+        "_copies", F.when(limit.isNull() | (limit <= 0), F.col("_copies")).otherwise(F.lit(1))
+    )
+    distinct = number_blocks(block_legs(mark_pauses(kept_points(counted, params), params.pause_minutes)))
+    copy_no = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
+    expanded = distinct.select("*", copy_no.alias("_copy")).drop("_copies")
+    extra = F.col("_copy") > 1
+    self_prev = F.struct(*[F.col(c) for c in ("epoch_s", "lat", "lon", "ele", "hr")])
+    return expanded.withColumns(
+        {
+            "dt": F.when(extra, F.lit(0).cast("bigint")).otherwise(F.col("dt")),
+            "d_m": F.when(extra, F.lit(0.0)).otherwise(F.col("d_m")),
+            "speed_kmh": F.when(extra, F.lit(0.0)).otherwise(F.col("speed_kmh")),
+            "gap": F.when(extra, F.lit(0).cast("bigint")).otherwise(F.col("gap")),
+            "new_block": F.when(extra, F.lit(0)).otherwise(F.col("new_block")),
+            "mid_hr": F.when(extra, F.col("hr") * 1.0).otherwise(F.col("mid_hr")),
+            "prev_ele": F.when(extra, F.col("ele")).otherwise(F.col("prev_ele")),
+            "_prev2": F.when(extra, self_prev).otherwise(F.col("_prev2")),
+        }
+    ).drop("_copy")
+
+
 def publish_points(enriched: DataFrame) -> DataFrame:
     """The 15 published point columns, in order, with their historical names."""
     return enriched.select(
