@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailspark.llm import contamination, html, lines, packing, quality, urls, warc
+from trailspark.llm import contamination, html, lines, near, packing, quality, urls, warc
 from trailspark.storage import fresh_dir
 
 URL_RULES = (
@@ -72,6 +72,11 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return urls.judge(table(spark, root, "pages"), URL_RULES)
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return near.similar_documents(table(spark, root, "documents"), shingle_words=4, similarity=(85, 100))
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return html.extract(table(spark, root, "pages")).select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
