@@ -26,6 +26,7 @@ from trailspark.llm.shared import written
 from trailspark.llm.text import mix, text_slices, utf8, word_hashes
 
 PIVOTS = 2
+SKETCH_BITS = 1024
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,6 +91,15 @@ def _parts(shingles: np.ndarray, bounds: np.ndarray, similarity: tuple[int, int]
     return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
+def _folded(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A sketch of ``SKETCH_BITS`` bits for each set, however large, as 64-bit words."""
+    n = len(bounds) - 1
+    bit = ((shingles >> np.uint64(8)) & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+    flipped = np.bincount(np.repeat(np.arange(n), np.diff(bounds)) * SKETCH_BITS + bit, minlength=n * SKETCH_BITS) & 1
+    words = np.packbits(flipped.astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(words))
+
+
 def _per_text(docs: DataFrame, schema: str, rows) -> DataFrame:
     """``rows(ids, texts)`` of each slice of ``docs``."""
 
@@ -115,8 +125,9 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity: tuple
 
     def sizes(ids: pa.Array, texts: pa.Array) -> dict:
         shingles, bounds = shingle_sets(texts, shingle_words)
-        sums = np.concatenate([[0], np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)))]).astype(np.uint64)[bounds]
-        sums = sums[1:] - sums[:-1]
+        sums = np.zeros(len(shingles) + 1, np.uint64)
+        np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), out=sums[1:])
+        sums = np.diff(sums[bounds])
         return {"doc_id": ids, "n": pa.array(np.diff(bounds)), "same": pa.array(sums.view(np.int64))}
 
     def parts(ids: pa.Array, texts: pa.Array) -> dict:
@@ -125,7 +136,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity: tuple
 
     def sets(ids: pa.Array, texts: pa.Array) -> dict:
         shingles, bounds = shingle_sets(texts, shingle_words)
-        return {"doc_id": ids, "shingles": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64)))}
+        return {"doc_id": ids, "sketch": _folded(shingles, bounds), "shingles": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64)))}
 
     heads = written(_per_text(docs, "doc_id bigint, n bigint, same bigint", sizes), "set-sizes")
     equal = heads.where("n > 0").groupBy("n", "same").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
@@ -137,13 +148,18 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity: tuple
     shared = written(shared.join(known.where("doc_id = first"), "doc_id").select("part", "doc_id", "n"), "shared-parts")
     several = shared.groupBy("part").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     shared = written(shared.join(several, "part", "left_semi"), "shared-parts")
-    compared = written(_per_text(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id bigint, shingles array<bigint>", sets), "sets")
+    compared = written(_per_text(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id bigint, sketch array<bigint>, shingles array<bigint>", sets), "sets")
 
     def links(pairs: DataFrame) -> DataFrame:
-        one = compared.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-        two = compared.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
+        def both(pairs: DataFrame, column: str) -> DataFrame:
+            for end in ("a", "b"):
+                pairs = pairs.join(compared.select(F.col("doc_id").alias(end), F.col(column).alias(f"of_{end}")), end)
+            return pairs
+
+        flips = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+        near = both(pairs, "sketch").where(flips * (whole + part) <= (F.col("n") + F.col("m")) * (whole - part)).select("a", "b")
         common = F.size(F.array_intersect("of_a", "of_b"))
-        return pairs.join(one, "a").join(two, "b").where(common * whole >= (F.size("of_a") + F.size("of_b") - common) * part).select("a", "b")
+        return both(near, "shingles").where(common * whole >= (F.size("of_a") + F.size("of_b") - common) * part).select("a", "b")
 
     may_match = F.least("n", "m") * whole >= F.greatest("n", "m") * part
     found = groups = None
@@ -159,7 +175,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity: tuple
         else:
             apart = F.col("doc_id") < F.col("b")
         pairs = members.join(others, "part").where(apart & (F.col("group") != F.col("other")) & may_match)
-        pairs = pairs.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
+        pairs = pairs.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"), "n", "m").dropDuplicates(["a", "b"])
         new = written(links(pairs), "similar-sets")
         found = new if found is None else found.union(new)
         groups = connected_components(found)
