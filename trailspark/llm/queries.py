@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailspark.llm import contamination, html, lines, near, packing, quality, urls, warc
+from trailspark.llm import contamination, html, lines, near, packing, passages, quality, urls, warc
 from trailspark.storage import fresh_dir
 
 URL_RULES = (
@@ -67,6 +67,12 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.clean(docs, lines.build(docs)).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the bytes of 100-byte strings that occurred before."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return passages.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether to fetch each page's URL."""
     return urls.judge(table(spark, root, "pages"), URL_RULES)
