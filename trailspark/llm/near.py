@@ -2,10 +2,14 @@
 
 Each shingle flips one bit of a sketch, so two sketches differ in at most as
 many bits as the sets differ in shingles.  For sets of similar size that number
-is bounded if they are similar.  A sketch is cut into one part more than the
-bound: similar sets then agree on at least one whole part.  Documents are joined
-on their parts within bands of set size, and the sets of joined documents are
-compared exactly.
+is bounded if they are similar.  A sketch is cut into more parts than the bound:
+similar sets then agree on at least one whole part.  Documents are joined on
+their parts within bands of set size.  Short sketches rule out most of the joined
+pairs, and the sets of the others are compared exactly.
+
+The sketch to be cut has so many bits that no two shingles share one.  It is
+never stored: a part's key is the exclusive or of numbers that stand for its
+flipped bits.
 
 Groups of copies are not expanded into all their pairs.  Equal sets count as
 one.  Where a part is shared by many sets, they are first compared with a few
@@ -62,19 +66,25 @@ def _bands(longest: int, similarity: tuple[int, int]) -> tuple[np.ndarray, np.nd
 
 
 def _parts(shingles: np.ndarray, bounds: np.ndarray, similarity: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all sketch parts, for the band of each set and the next ones in which a similar larger set may lie, and their owners."""
+    """Keys of the sketch parts, for the band of each set and the next ones in which a similar larger set may lie, and their owners.
+
+    Blank parts are common and would join sets that share nothing.  There are a few parts more than
+    needed, so similar sets also agree on one that isn't blank unless both have more blank ones
+    than that; only such sets hand out their blank parts.
+    """
     part, whole = similarity
     n = np.diff(bounds)
     tops, differing = _bands(int(n.max(initial=1)), similarity)
     own = np.searchsorted(tops, n)
     last = np.searchsorted(tops, n * whole // part)
     keys, owners = [], []
-    bits = np.uint64(1) << (shingles & np.uint64(63))
+    bits = mix(shingles)
     high = shingles >> np.uint64(32)
     for step in range(int((last - own)[n > 0].max(initial=-1)) + 1):
         chosen = np.flatnonzero((n > 0) & (own + step <= last))
         band = own[chosen] + step
-        pieces = differing[band] + 1
+        spare = 2 + differing[band] // 50
+        pieces = differing[band] + 1 + spare
         # Shingles are sorted, so those of one part stand together.
         row = np.repeat(np.arange(len(chosen)), n[chosen])
         at = np.repeat(bounds[chosen] - (np.cumsum(n[chosen]) - n[chosen]), n[chosen]) + np.arange(len(row))
@@ -86,6 +96,8 @@ def _parts(shingles: np.ndarray, bounds: np.ndarray, similarity: tuple[int, int]
             words[cell[starts]] = np.bitwise_xor.reduceat(bits[at], starts)
         owner = np.repeat(np.arange(len(chosen)), pieces)
         number = np.arange(len(owner)) - begins[owner]
+        used = (words != 0) | (np.bincount(owner[words == 0], minlength=len(chosen)) > spare)[owner]
+        owner, number, words = owner[used], number[used], words[used]
         keys.append(mix(mix(words) + (band[owner] * (1 << 32) + number).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
         owners.append(chosen[owner])
     return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
