@@ -30,7 +30,8 @@ from trailspark.llm.shared import written
 from trailspark.llm.text import mix, text_slices, utf8, word_hashes
 
 PIVOTS = 2
-SKETCH_BITS = 1024
+SKETCH_BITS = 512
+OTHER = {"part": "part", "doc_id": "b", "n": "m", "group": "other"}
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,31 +164,28 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity: tuple
     compared = written(_per_text(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id bigint, sketch array<bigint>, shingles array<bigint>", sets), "sets")
 
     def links(pairs: DataFrame) -> DataFrame:
-        def both(pairs: DataFrame, column: str) -> DataFrame:
-            for end in ("a", "b"):
-                pairs = pairs.join(compared.select(F.col("doc_id").alias(end), F.col(column).alias(f"of_{end}")), end)
-            return pairs
-
-        flips = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
-        near = both(pairs, "sketch").where(flips * (whole + part) <= (F.col("n") + F.col("m")) * (whole - part)).select("a", "b")
+        for end in ("a", "b"):
+            pairs = pairs.join(compared.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"of_{end}")), end)
         common = F.size(F.array_intersect("of_a", "of_b"))
-        return both(near, "shingles").where(common * whole >= (F.size("of_a") + F.size("of_b") - common) * part).select("a", "b")
+        return pairs.where(common * whole >= (F.size("of_a") + F.size("of_b") - common) * part).select("a", "b")
 
-    may_match = F.least("n", "m") * whole >= F.greatest("n", "m") * part
+    sketches = compared.select("doc_id", *(F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_BITS // 64)))
+    flips = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"t{i}"))) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    may_match = (F.least("n", "m") * whole >= F.greatest("n", "m") * part) & (flips * (whole + part) <= (F.col("n") + F.col("m")) * (whole - part))
     found = groups = None
     for turn in range(PIVOTS + 1):
         members = shared.withColumn("group", F.col("doc_id"))
         if groups is not None:
             members = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select("part", "doc_id", "n", F.coalesce("component", "doc_id").alias("group"))
-        others = members.select("part", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
+        apart = members.groupBy("part").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("part")
+        members = members.join(apart, "part", "left_semi").join(sketches, "doc_id")
+        others = members.toDF(*(OTHER.get(c, c.replace("s", "t")) for c in members.columns))
         if turn < PIVOTS:
-            pivot = F.min_by(F.struct("b", "m", "other"), F.xxhash64("b", F.lit(turn))) if turn else F.min(F.struct("b", "m", "other"))
+            pivot = F.min_by(F.struct(*(c for c in others.columns if c != "part")), F.xxhash64("b", F.lit(turn)))
             others = others.groupBy("part").agg(pivot.alias("pivot")).select("part", "pivot.*")
-            apart = F.col("doc_id") != F.col("b")
-        else:
-            apart = F.col("doc_id") < F.col("b")
-        pairs = members.join(others, "part").where(apart & (F.col("group") != F.col("other")) & may_match)
-        pairs = pairs.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"), "n", "m").dropDuplicates(["a", "b"])
+        ordered = F.lit(True) if turn < PIVOTS else F.col("doc_id") < F.col("b")
+        pairs = members.join(others, "part").where(ordered & (F.col("group") != F.col("other")) & may_match)
+        pairs = pairs.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
         new = written(links(pairs), "similar-sets")
         found = new if found is None else found.union(new)
         groups = connected_components(found)
