@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailspark.llm import contamination, html, lines, near, packing, passages, quality, urls, warc
+from trailspark.llm import contamination, html, lines, near, packing, passages, quality, urls, vectors, warc
 from trailspark.storage import fresh_dir
 
 URL_RULES = (
@@ -73,6 +73,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return passages.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings whose cosine is at least 0.95."""
+    return vectors.similar_vectors(table(spark, root, "embeddings"))
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether to fetch each page's URL."""
     return urls.judge(table(spark, root, "pages"), URL_RULES)
