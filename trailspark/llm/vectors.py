@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by small-world graphs.
 
 Vectors are dealt to shards, and each shard links its own in a hierarchical
-navigable small-world graph.  Every vector is searched for in every shard.  A
-search's beam widens while all it holds is similar, and for a whole batch until
-an audit against all vectors of the shard finds that enough links are seen.
+navigable small-world graph.  Every vector is searched for in every shard.  The
+beam of a batch of searches widens until an audit of some of them against the
+whole shard finds that enough links are seen.  A search that ends with a beam full
+of similar vectors looks at the whole shard, so large groups lose no link.
 Links are verified in double precision, counted, and joined to components.
 """
 
@@ -21,6 +22,7 @@ from trailspark.llm.shared import written
 
 DEGREE = 16
 BEAM = 32
+WIDEST = 256
 BATCH = 512
 AUDITED = 32
 RECALL = 0.99
@@ -119,22 +121,20 @@ class SmallWorld:
 
     def within(self, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (query, node) with a product of at least ``least``."""
-        audited = (queries[:: max(1, len(queries) // AUDITED)] @ self.vectors.T >= least).sum()
+        step = max(1, len(queries) // AUDITED)
+        audited = (queries[::step] @ self.vectors.T >= least).sum()
         width, entries = BEAM, self._entries(queries)
-        while True:
-            open_ones, pairs = np.arange(len(queries)), []
-            beam = width
-            while len(open_ones):
-                ids, scores = self._beam(self.layers[-1], queries[open_ones], entries[open_ones], min(beam, len(self.vectors)))
-                full = (scores[:, -1] >= least) & (beam < len(self.vectors))
-                row, at = np.nonzero((scores >= least) & ~full[:, None])
-                pairs.append((open_ones[row], ids[row, at]))
-                open_ones, beam = open_ones[full], beam * 4
-            query, node = (np.concatenate(x) for x in zip(*pairs, strict=True))
-            seen = (query % max(1, len(queries) // AUDITED) == 0).sum()
-            if seen >= RECALL * audited or width >= len(self.vectors):
+        while width <= min(WIDEST, len(self.vectors)):
+            ids, scores = self._beam(self.layers[-1], queries, entries, width)
+            full = np.flatnonzero(scores[:, -1] >= least)
+            row, at = np.nonzero((scores >= least) & (scores[:, -1:] < least))
+            # More than a beam of similar vectors: those queries look at the whole shard.
+            of_full, node = np.nonzero(queries[full] @ self.vectors.T >= least)
+            query, node = np.concatenate([row, full[of_full]]), np.concatenate([ids[row, at], node])
+            if (query % step == 0).sum() >= RECALL * audited:
                 return query, node
             width *= 2
+        return np.nonzero(queries @ self.vectors.T >= least)
 
 
 def _forest(pairs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
