@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,14 +102,13 @@ def kneser_ney(gram: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.log(p)
 
 
-def add_perplexity(docs: DataFrame, model: np.ndarray, text_col: str = "text", name: str = "perplexity") -> DataFrame:
+def add_perplexity(docs: DataFrame, model: Broadcast, text_col: str = "text", name: str = "perplexity") -> DataFrame:
     """``docs`` with each text's perplexity per symbol, null for a null or empty text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text_col):
             grams, bounds = _grams(batch[text_col])
-            sums = np.concatenate([[0.0], np.cumsum(shared.value[grams], dtype=np.float64)])[bounds]
+            sums = np.concatenate([[0.0], np.cumsum(model.value[grams], dtype=np.float64)])[bounds]
             n = np.diff(bounds)
             value = np.exp(-np.diff(sums) / np.maximum(n, 1))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(value, pa.float64(), mask=n == 0)], [*batch.schema.names, name])
@@ -138,7 +138,9 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin
     counts = count_grams(trusted).toArrow()
     if not len(counts):
         return docs.withColumns({"perplexity": F.lit(None).cast("double"), "threshold": F.lit(None).cast("double"), "kept": F.lit(True)})
-    model = kneser_ney(counts["gram"].to_numpy(), counts["n"].to_numpy())
+    # Half precision is ample for a mean over a text, and at most 32 MB travel to each worker.
+    table = kneser_ney(counts["gram"].to_numpy(), counts["n"].to_numpy()).astype(np.float16)
+    model = docs.sparkSession.sparkContext.broadcast(table)
     cube = add_perplexity(trusted, model).cube("lang").agg(
         F.percentile_approx("perplexity", quantile, 10_000).alias("q"), F.grouping("lang").alias("all_languages")
     )
