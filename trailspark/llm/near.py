@@ -31,6 +31,7 @@ from trailspark.llm.text import mix, text_slices, utf8, word_hashes
 
 PIVOTS = 2
 SKETCH_BITS = 512
+WIDE_BITS = 8192
 OTHER = {"part": "part", "doc_id": "b", "n": "m", "group": "other"}
 
 
@@ -104,13 +105,13 @@ def _parts(shingles: np.ndarray, bounds: np.ndarray, similarity: tuple[int, int]
     return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
-def _folded(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """A sketch of ``SKETCH_BITS`` bits for each set, however large, as 64-bit words."""
+def _folded(shingles: np.ndarray, bounds: np.ndarray, bits: int) -> pa.Array:
+    """A sketch of ``bits`` bits for each set, however large, as 64-bit words."""
     n = len(bounds) - 1
-    bit = ((shingles >> np.uint64(8)) & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
-    flipped = np.bincount(np.repeat(np.arange(n), np.diff(bounds)) * SKETCH_BITS + bit, minlength=n * SKETCH_BITS) & 1
-    words = np.packbits(flipped.astype(np.uint8)).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(words))
+    bit = ((shingles >> np.uint64(8)) & np.uint64(bits - 1)).astype(np.int64)
+    sketches = np.zeros(n * bits // 8, np.uint8)
+    np.bitwise_xor.at(sketches, np.repeat(np.arange(n), np.diff(bounds)) * (bits // 8) + (bit >> 3), (1 << (bit & 7)).astype(np.uint8))
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * (bits // 64), pa.int32()), pa.array(sketches.view(np.int64)))
 
 
 def _per_text(docs: DataFrame, schema: str, rows) -> DataFrame:
@@ -149,7 +150,8 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity: tuple
 
     def sets(ids: pa.Array, texts: pa.Array) -> dict:
         shingles, bounds = shingle_sets(texts, shingle_words)
-        return {"doc_id": ids, "sketch": _folded(shingles, bounds), "shingles": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64)))}
+        whole_sets = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64)))
+        return {"doc_id": ids, "sketch": _folded(shingles, bounds, SKETCH_BITS), "wide": _folded(shingles, bounds, WIDE_BITS), "shingles": whole_sets}
 
     heads = written(_per_text(docs, "doc_id bigint, n bigint, same bigint", sizes), "set-sizes")
     equal = heads.where("n > 0").groupBy("n", "same").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
@@ -161,13 +163,19 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity: tuple
     shared = written(shared.join(known.where("doc_id = first"), "doc_id").select("part", "doc_id", "n"), "shared-parts")
     several = shared.groupBy("part").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     shared = written(shared.join(several, "part", "left_semi"), "shared-parts")
-    compared = written(_per_text(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id bigint, sketch array<bigint>, shingles array<bigint>", sets), "sets")
+    compared = written(_per_text(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id bigint, sketch array<bigint>, wide array<bigint>, shingles array<bigint>", sets), "sets")
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
         for end in ("a", "b"):
-            pairs = pairs.join(compared.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"of_{end}")), end)
+            pairs = pairs.join(compared.select(F.col("doc_id").alias(end), F.size("shingles").alias(f"n_{end}"), F.col(column).alias(f"of_{end}")), end)
+        return pairs
+
+    def links(pairs: DataFrame) -> DataFrame:
+        """Pairs of similar sets; for long texts a wider sketch spares most of the comparisons."""
+        flips = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+        near = with_both(pairs, "wide").where(flips * (whole + part) <= (F.col("n_a") + F.col("n_b")) * (whole - part)).select("a", "b")
         common = F.size(F.array_intersect("of_a", "of_b"))
-        return pairs.where(common * whole >= (F.size("of_a") + F.size("of_b") - common) * part).select("a", "b")
+        return with_both(near, "shingles").where(common * whole >= (F.col("n_a") + F.col("n_b") - common) * part).select("a", "b")
 
     sketches = compared.select("doc_id", *(F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_BITS // 64)))
     flips = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"t{i}"))) for i in range(SKETCH_BITS // 64)), F.lit(0))
