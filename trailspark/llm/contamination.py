@@ -74,7 +74,12 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> D
         .agg(F.collect_set("place").alias("_starts"))
     )
     found = docs.join(places, "doc_id", "left").select(*docs.columns, words(F.col("text")).alias("_words"), "_starts")
-    same = F.filter("_starts", lambda p: F.xxhash64(F.slice("_words", p["start"] + 1, p["length"])) == p["window"])
+
+    def occurring(text_words: Column) -> Column:
+        return F.filter("_starts", lambda p: F.xxhash64(F.slice(text_words, p["start"] + 1, p["length"])) == p["window"])
+
+    # As a lambda's variable, the words are taken from the text once, not once for each place.
+    same = F.transform(F.array("_words"), occurring)[0]
     found = found.select(*docs.columns, F.size("_words").cast("bigint").alias("n_words"), F.coalesce(F.when(F.col("_starts").isNotNull(), same), F.array()).alias("_found"))
     positions = F.flatten(F.transform("_found", lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1)))
     return found.select(

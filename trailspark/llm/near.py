@@ -32,6 +32,7 @@ from trailspark.llm.text import mix, text_slices, utf8, word_hashes
 PIVOTS = 2
 SKETCH_BITS = 512
 WIDE_BITS = 8192
+BROADCAST_IDS = 4_000_000
 OTHER = {"part": "part", "doc_id": "b", "n": "m", "group": "other"}
 
 
@@ -146,7 +147,8 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity: tuple
 
     def parts(ids: pa.Array, texts: pa.Array) -> dict:
         keys, owners = _parts(*shingle_sets(texts, shingle_words), similarity)
-        return {"part": pa.array(keys.view(np.int64)), "doc_id": ids.take(pa.array(owners))}
+        # 48 bits tell parts apart well enough: the few that fall together are compared in vain.
+        return {"part": pa.array((keys >> np.uint64(16)).view(np.int64)), "doc_id": ids.take(pa.array(owners))}
 
     def sets(ids: pa.Array, texts: pa.Array) -> dict:
         shingles, bounds = shingle_sets(texts, shingle_words)
@@ -163,7 +165,10 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity: tuple
     shared = written(shared.join(known.where("doc_id = first"), "doc_id").select("part", "doc_id", "n"), "shared-parts")
     several = shared.groupBy("part").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     shared = written(shared.join(several, "part", "left_semi"), "shared-parts")
-    compared = written(_per_text(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id bigint, sketch array<bigint>, wide array<bigint>, shingles array<bigint>", sets), "sets")
+    joined = shared.select("doc_id").distinct()
+    if joined.count() <= BROADCAST_IDS:
+        joined = F.broadcast(joined)
+    compared = written(_per_text(docs.select("doc_id", "text").join(joined, "doc_id", "left_semi"), "doc_id bigint, sketch array<bigint>, wide array<bigint>, shingles array<bigint>", sets), "sets")
 
     def with_both(pairs: DataFrame, column: str) -> DataFrame:
         for end in ("a", "b"):
