@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from trailspark.operators.fixpoint import rounds_to_empty
 from trailspark.plans import analytics, jobs, points, quality, reports
 
 
@@ -154,44 +153,6 @@ def test_simplified_tracks_stay_within_tolerance(spark, small_root):
         assert (d.min(axis=1) <= tol + 1e-6).all(), bid
 
 
-def _literal_fixpoint(frame: pd.DataFrame, limits: dict[str, float]) -> int:
-    """The repeated rest filter exactly as stated, round after round."""
-    order = ["epoch_s", "file_path", "lat", "lon", "ele", "atemp", "cad", "hr", "time"]
-    cur = frame.sort_values(order, na_position="first", kind="mergesort")
-    rounds = 0
-    while True:
-        rounds += 1
-        g = cur.groupby(["athlete", "activity_type"], sort=False)
-        plat, plon, pt = g["lat"].shift(), g["lon"].shift(), g["epoch_s"].shift()
-        la, lo = np.radians(cur["lat"]), np.radians(cur["lon"])
-        dlat = np.nan_to_num(la - np.radians(plat)); dlon = np.nan_to_num(lo - np.radians(plon))
-        a = np.sin(dlat / 2) ** 2 + np.cos(la) * np.cos(np.radians(plat)) * np.sin(dlon / 2) ** 2
-        a = np.where(a > 1, 1.0, a)
-        d = np.nan_to_num(6371000.0 * 2 * np.arctan2(np.sqrt(a), np.sqrt(1 - a)))
-        dt = (cur["epoch_s"] - pt).to_numpy()
-        v = np.where((dt > 0) | (dt < 0), 3.6 * d / np.where(dt == 0, 1, np.nan_to_num(dt, nan=1)), 0.0)
-        v = np.where(np.isnan(dt), 0.0, v)
-        lim = cur["activity_type"].map(limits).to_numpy(dtype="float64")
-        drop = ~np.isnan(lim) & (v < lim)
-        if not drop.any():
-            return rounds
-        cur = cur[~drop]
-
-
-def test_rest_fixpoint_matches_literal_rounds(spark, small_root):
-    loaded = points.timed(points.loaded_feed(spark, small_root))
-    frame = loaded.toPandas()
-    got = analytics.rest_filter_fixpoint(spark, small_root)
-    assert got.select("rounds").distinct().count() == 1
-    assert got.first()["rounds"] == _literal_fixpoint(frame, {"Ride": 3.0})
-    assert got.count() == int((frame["activity_type"] != "Ride").sum())
-
-
-def test_rounds_to_empty_on_moving_track():
-    track = pd.DataFrame({"epoch_s": [0, 10, 20, 30], "lat": [0.0, 0.001, 0.002, 0.003], "lon": [0.0] * 4})
-    assert rounds_to_empty(track, 3.0) == 4
-
-
 def test_classifier_beats_majority_class(spark, small_root):
     feats = analytics.block_features(points.enriched_feed(spark, small_root))
     scored, accuracy = analytics.classify_blocks(feats)

@@ -137,3 +137,20 @@ def test_folder_xml_source_matches_object_parser(spark, tmp_path):
     by_object = gpx.scan_points(gpx.objects_from_folder(spark, str(root))).select(*cols)
     by_object = sorted(map(tuple, by_object.collect()), key=str)
     assert by_folder == by_object
+
+
+def test_text_that_only_resembles_a_number_is_null(spark):
+    body = b'<gpx><trk><trkseg><trkpt lat="3d" lon="4.5e0"><ele>12f</ele><time></time></trkpt></trkseg></trk></gpx>'
+    objects = spark.createDataFrame([("gpx/ann/1-Ride.gpx", bytearray(body))], "file_path string, content binary")
+    row = gpx.decode_points(gpx.trkpt_elements(objects)).first()
+    assert (row["lat"], row["lon"], row["ele"], row["time"]) == (None, 4.5, None, None)
+
+
+def test_clean_feed_has_an_empty_quarantine(spark, small_root, tmp_path):
+    from trailspark.plans import quality
+
+    feed = spark.read.parquet(f"{small_root}/track_points.parquet")
+    clean = feed.where("extensions.track_point_extension.value is null and lat is not null and lon is not null and time rlike '^[0-9-]+T[0-9:]+Z$'")
+    clean.write.parquet(f"{tmp_path}/track_points.parquet")
+    spark.read.parquet(f"{small_root}/activity_types.parquet").write.parquet(f"{tmp_path}/activity_types.parquet")
+    assert quality.quarantine_bad_points(spark, str(tmp_path)).count() == 0

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from trailspark import storage
 from trailspark.functions import epoch_seconds, folder, loadable_athlete, loadable_file_name, matching_types
@@ -70,8 +71,9 @@ def quarantine_bad_points(spark: SparkSession, root: str, out_dir: str | None =
     rows = loadable_feed_rows(feed, list(params.types.default_types))
     classified = classify_points(rows).select("file_path", "time", "lat", "lon", "received_at", "reason")
     out_dir = out_dir or storage.fresh_dir(spark, "quarantine")
-    _, quarantine_dir = write_validated(classified, out_dir)
-    return spark.read.parquet(quarantine_dir).select("file_path", "time", "lat", "lon", "received_at", "reason")
+    write_validated(classified, out_dir)
+    written = spark.read.schema(StructType([*classified.schema.fields, StructField("status", StringType())])).parquet(out_dir)
+    return written.where("status = 'quarantine'").drop("status")
 
 
 def exact_duplicate_points(spark: SparkSession, root: str) -> DataFrame:

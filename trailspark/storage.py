@@ -9,6 +9,8 @@ is ever replaced or removed.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,8 +19,14 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; errors when none is configured."""
+    """The session's shared checkpoint folder; errors when none is configured.
+
+    A session whose tasks all run on this machine gets a folder of its own.
+    """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="trailspark-")
+        spark.conf.set(CHECKPOINT_DIR_CONF, root)
     if not root:
         raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a shared folder (for example an object store prefix)")
     return root.rstrip("/")
