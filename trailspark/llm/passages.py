@@ -9,8 +9,10 @@ Ranking every byte of a corpus would move many times its size.  So the first
 round takes only anchors: of all the short strings in a window of threshold
 length, the one with the smallest hash.  Equal windows have equal anchors, and
 neighbouring windows mostly share theirs.  The second round ranks anchors by all
-the text of the windows they stand for; the third ranks single windows, only
-where an anchor repeats in different surroundings.
+the text of the windows they stand for.  Where an anchor repeats in different
+surroundings, the third ranks it with the text to its left and to its right: a
+window reaches far to one side or the other.  The last round ranks single
+windows, only on sides that repeat.
 """
 
 from __future__ import annotations
@@ -49,7 +51,11 @@ def _anchors(seeds: np.ndarray, windows: int, width: int) -> tuple[np.ndarray, n
 
 
 def _runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """For each anchor of each text: text number, first window's start in the text, windows, seed rank and surroundings' rank."""
+    """For each anchor of each text: text number, first window's start in the text, windows, seed rank, surroundings' rank, and sides.
+
+    The sides are: how many windows, the first ones, reach at least half of their free length to the
+    left of the seed; the rank of the text that all of these share; and that of the text all others share.
+    """
     hasher = SpanHasher(data)
     seeds = hasher.windows(SEED_BYTES)
     found = []
@@ -58,11 +64,16 @@ def _runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray
         place, first, last = _anchors(seeds[begin : end - SEED_BYTES + 1], end - begin - length + 1, length - SEED_BYTES + 1)
         found.append((np.full(len(first), i), first, last - first + 1, begin + place))
     if not found:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(8))
     text, first, windows, place = (np.concatenate(x) for x in zip(*found, strict=True))
     begin = bounds[text] + first
     around = hasher.spans(begin, begin + windows + length - 1) + (place - begin).astype(np.uint64)
-    return text, first, windows, seeds[place].view(np.int64), around.view(np.int64)
+    reach = (length - SEED_BYTES + 1) // 2
+    split = np.clip(place - begin - reach + 1, 0, windows)
+    left = hasher.spans(np.where(split > 0, place - reach, place), place + SEED_BYTES)
+    right = hasher.spans(place, place + np.where(split < windows, length - reach + 1, SEED_BYTES))
+    sides = ((x >> np.uint64(33)).astype(np.int64) for x in (left, right))
+    return text, first, windows, seeds[place].view(np.int64), around.view(np.int64), split, *sides
 
 
 def _join(spans: np.ndarray) -> np.ndarray:
@@ -84,13 +95,15 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Earlier means in a smaller doc_id, or before in the same document.  Spans may overlap.
     """
-    anchor = "doc_id bigint, start int, windows int, seed bigint, around bigint"
+    anchor = "doc_id bigint, start int, windows int, seed bigint, around bigint, split int, left int, right int"
 
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            text, first, windows, seed, around = _runs(*utf8(batch["text"]), length)
+            text, first, windows, seed, around, *sides = _runs(*utf8(batch["text"]), length)
+            small = zip(("start", "windows", "split", "left", "right"), (first, windows, *sides), strict=True)
+            small = {name: pa.array(values, pa.int32()) for name, values in small}
             yield pa.RecordBatch.from_pydict(
-                {"doc_id": batch["doc_id"].take(pa.array(text)), "start": pa.array(first, pa.int32()), "windows": pa.array(windows, pa.int32()), "seed": pa.array(seed), "around": pa.array(around)}
+                {"doc_id": batch["doc_id"].take(pa.array(text)), "start": small.pop("start"), "windows": small.pop("windows"), "seed": pa.array(seed), "around": pa.array(around)} | small
             )
 
     def single_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,15 +117,21 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     # Round 1: anchors whose short string is unique cannot begin or lie in a repeat.
     repeated = texts.mapInArrow(anchors, anchor).groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
-    left = written(texts.mapInArrow(anchors, anchor).join(repeated, "seed", "left_semi").select("doc_id", "start", "windows", "seed", "around"), "anchors")
+    left = written(texts.mapInArrow(anchors, anchor).join(repeated, "seed", "left_semi").select("doc_id", "start", "windows", "seed", "around", "split", "left", "right"), "anchors")
     # Round 2: where all the text around an anchor occurred before, its windows all repeat.
-    ranked = written(left.groupBy("seed", "around").agg(_first("doc_id", "start").alias("first"), F.count("*").alias("n"), F.first("windows").alias("windows")), "anchor-ranks")
+    shared = [F.first(c).alias(c) for c in ("windows", "split", "left", "right")]
+    ranked = written(left.groupBy("seed", "around").agg(_first("doc_id", "start").alias("first"), F.count("*").alias("n"), *shared), "anchor-ranks")
     again = left.join(ranked.where("n > 1").select("seed", "around", "first"), ["seed", "around"]).where("doc_id <> first.doc or start <> first.start")
     whole = again.select("doc_id", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("end"))
-    # Round 3: elsewhere an anchor with several surroundings may share some of its windows.
-    several = ranked.groupBy("seed").agg(F.count("*").alias("k")).where("k > 1").select("seed")
-    open_runs = ranked.join(several, "seed", "left_semi").groupBy(F.col("first.doc").alias("doc_id")).agg(
-        F.collect_list(F.struct(F.col("first.start").alias("start"), "windows")).alias("runs")
+    # Round 3: elsewhere an anchor with several surroundings may share the text on one side.
+    to_left = F.struct(F.lit(True).alias("to_left"), F.col("left").alias("text"), F.lit(0).alias("skip"), F.col("split").alias("windows"))
+    to_right = F.struct(F.lit(False).alias("to_left"), F.col("right").alias("text"), F.col("split").alias("skip"), (F.col("windows") - F.col("split")).alias("windows"))
+    sides = ranked.select("seed", "first", F.explode(F.array(to_left, to_right)).alias("side")).select("seed", "first", "side.*").where("windows > 0")
+    side = ["seed", "to_left", "text"]
+    several = sides.groupBy(*side).agg(F.count("*").alias("k")).where("k > 1").select(*side)
+    # Round 4: single windows on those sides.
+    open_runs = sides.join(several, side, "left_semi").groupBy(F.col("first.doc").alias("doc_id")).agg(
+        F.collect_list(F.struct((F.col("first.start") + F.col("skip")).alias("start"), "windows")).alias("runs")
     )
     windows = written(texts.join(open_runs, "doc_id").select("doc_id", "text", "runs").mapInArrow(single_windows, "doc_id bigint, start int, rank bigint"), "windows")
     ranks = windows.groupBy("rank").agg(_first("doc_id", "start").alias("first"), F.count("*").alias("n")).where("n > 1")
