@@ -154,3 +154,25 @@ def segmented_running_totals(
         "_before_flags", "_carry_total", "_carry_start",
     )
 
+
+def latest_flagged(
+    df: DataFrame,
+    flag: str,
+    name: str,
+    keys: Sequence[str] = SERIES_KEYS,
+    order: Sequence[str] = SERIES_ORDER,
+) -> DataFrame:
+    """Add struct column ``name``: the order key of the latest row, this one included, whose ``flag`` is true.
+
+    NULL before the first such row of a series.  Rows up to the next flagged
+    one share the value, so it names the run they belong to, also across buckets.
+    """
+    part = [*keys, BUCKET]
+    here = F.when(F.col(flag), F.struct(*order))
+    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = df.groupBy(*part).agg(F.max(here).alias("_last")).select(
+        *part, F.last("_last", ignorenulls=True).over(before).alias("_carry")
+    )
+    so_far = bucket_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumn("_local", F.last(here, ignorenulls=True).over(so_far))
+    return local.join(carry, on=part, how="left").withColumn(name, F.coalesce("_local", "_carry")).drop("_local", "_carry")

@@ -295,8 +295,7 @@ def top_cells(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     return ranked.select("activity_type", "rank", "cell_lat", "cell_lon", "athletes", "points")
 
 
-def _block_ends(spark: SparkSession, root: str) -> DataFrame:
-    facts = block_table_facts(spark, root)
+def _block_ends(facts: DataFrame) -> DataFrame:
     first, last = F.col("first_point"), F.col("last_point")
     ends = facts.select(
         "athlete",
@@ -313,13 +312,17 @@ def _block_ends(spark: SparkSession, root: str) -> DataFrame:
 def repeated_routes(spark: SparkSession, root: str) -> DataFrame:
     """Start/end cell pairs an athlete rides (runs, skis) in at least two blocks."""
     keys = ["athlete", "activity_type", "start_cell_lat", "start_cell_lon", "end_cell_lat", "end_cell_lon"]
-    counted = _block_ends(spark, root).groupBy(*keys).agg(F.count(F.lit(1)).alias("blocks"))
+    counted = _block_ends(block_table_facts(spark, root)).groupBy(*keys).agg(F.count(F.lit(1)).alias("blocks"))
     return counted.where(F.col("blocks") >= 2)
 
 
 def usual_start_cell(spark: SparkSession, root: str) -> DataFrame:
     """Each athlete's most common block start cell (ties: smaller lat, then lon)."""
-    starts = _block_ends(spark, root).groupBy("athlete", "start_cell_lat", "start_cell_lon").agg(
+    return usual_start_cell_of(block_table_facts(spark, root))
+
+
+def usual_start_cell_of(facts: DataFrame) -> DataFrame:
+    starts = _block_ends(facts).groupBy("athlete", "start_cell_lat", "start_cell_lon").agg(
         F.count(F.lit(1)).alias("blocks")
     )
     best = starts.groupBy("athlete").agg(
