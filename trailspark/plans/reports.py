@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trailspark.functions import grid_cell, utc_date, utc_year
 from trailspark.operators.blocks import summarize_blocks
 from trailspark.operators.ranking import top_k, top_k_per_group
-from trailspark.plans.points import enriched_feed, loaded_feed, point_table, publish_points, timed
+from trailspark.plans.points import _marked, enriched_feed, loaded_feed, point_table, publish_points, timed
 from trailspark.sources import tables
 
 CYCLING = "Ride"
@@ -92,9 +92,9 @@ def approx_speed_quantiles(spark: SparkSession, root: str, accuracy: int = 10000
 
 
 def activity_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Number of blocks per athlete and activity type."""
-    blocks = summarize_blocks(enriched_feed(spark, root))
-    return blocks.groupBy("athlete", "activity_type").agg(F.count(F.lit(1)).alias("blocks"))
+    """Number of blocks per athlete and activity type: one more than the series has pauses."""
+    marked = _marked(spark, root)
+    return marked.groupBy("athlete", "activity_type").agg((F.sum("new_block") + 1).alias("blocks"))
 
 
 def complete_ride_blocks_of(blocks: DataFrame) -> DataFrame:
@@ -239,8 +239,6 @@ def pause_threshold_sweep(spark: SparkSession, root: str, minutes: Sequence[int]
     A series has one block more than it has pauses, so the count is an
     aggregate over the gaps between kept points for every threshold at once.
     """
-    from trailspark.plans.points import _marked
-
     gaps = _marked(spark, root).select("athlete", "activity_type", "gap")
     per_threshold = [
         F.struct(F.lit(int(m)).alias("m"), F.sum(F.when(F.col("gap") >= 60 * m, 1).otherwise(0)).alias("pauses"))
