@@ -141,24 +141,49 @@ def test_heart_rate_fit_matches_numpy(spark, small_root):
 def test_simplified_tracks_stay_within_tolerance(spark, small_root):
     tol = analytics.DEFAULT_TOLERANCE_M
     full = points.enriched_feed(spark, small_root).select("block_id", "epoch_s", "lat", "lon").toPandas().dropna()
-    kept = analytics.track_simplification(spark, small_root).toPandas()
-    assert len(kept) < len(full)
-    r = 6371000.0
+    kept = analytics.track_simplification(spark, small_root).toPandas().sort_values(["epoch_s", "lat", "lon"])
+    assert len(kept) < len(full) / 2
     for bid, g in full.groupby("block_id"):
         k = kept[kept["block_id"] == bid]
-        lat1, lon1 = np.radians(g["lat"].to_numpy())[:, None], np.radians(g["lon"].to_numpy())[:, None]
-        lat2, lon2 = np.radians(k["lat"].to_numpy())[None, :], np.radians(k["lon"].to_numpy())[None, :]
-        a = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
-        d = 2 * r * np.arcsin(np.sqrt(np.clip(a, 0, 1)))
-        assert (d.min(axis=1) <= tol + 1e-6).all(), bid
+        lat0, lon0 = g["lat"].mean(), g["lon"].iloc[0]
+
+        def plane(t):
+            east = (t["lon"].to_numpy() - lon0 + 180) % 360 - 180
+            return np.stack([np.radians(east) * np.cos(np.radians(lat0)), np.radians(t["lat"].to_numpy() - lat0)], axis=1) * 6371000.0
+
+        at, line = plane(g)[:, None], plane(k)
+        start, step = line[:-1][None], np.diff(line, axis=0)[None]
+        if not step.size:
+            start, step = line[None], np.zeros_like(line)[None]
+        along = np.clip(((at - start) * step).sum(-1) / np.maximum((step**2).sum(-1), 1e-12), 0, 1)
+        away = np.linalg.norm(at - start - along[..., None] * step, axis=-1).min(axis=1)
+        assert (away <= tol * 1.01).all(), bid
+
+
+def test_straight_track_keeps_only_the_ends_of_each_hour(spark):
+    track = spark.range(0, 7200, 10).selectExpr(
+        "'a_ride_0' block_id", "'a' athlete", "'Ride' activity_type", "id div 3600 _bucket", "id epoch_s", "cast(id as string) time", "50 + id / 1e5 lat", "8D lon"
+    )
+    kept = analytics.simplify_tracks(track.union(track)).toPandas()
+    assert sorted(kept["epoch_s"]) == [0, 3590, 3600, 7190]
 
 
 def test_classifier_beats_majority_class(spark, small_root):
     feats = analytics.block_features(points.enriched_feed(spark, small_root))
-    scored, accuracy = analytics.classify_blocks(feats)
-    held = scored.where(analytics._holdout(F.col("block_id"))).toPandas()
-    majority = held["activity_type"].value_counts(normalize=True).max() if len(held) else 0.0
-    assert accuracy >= majority - 1e-9 or len(held) < 5
+    scored = analytics.classify_blocks(feats).toPandas()
+    assert len(scored) == feats.count()
+    majority = scored["activity_type"].value_counts(normalize=True).max()
+    assert (scored["predicted_type"] == scored["activity_type"]).mean() >= majority
+
+
+def test_models_accept_no_rows(spark, small_root):
+    feats = analytics.block_features(points.enriched_feed(spark, small_root))
+    none = analytics.classify_blocks(feats.where("false"))
+    assert none.count() == 0 and {"predicted_type", "confidence"} <= set(none.columns)
+    one = analytics.classify_blocks(feats.limit(1)).collect()
+    assert len(one) == 1 and one[0]["predicted_type"] is None
+    rides = points.block_table(spark, small_root).where("false")
+    assert analytics.cluster_rides(rides).count() == 0
 
 
 def test_clusters_assign_nearest_center(spark, small_root):

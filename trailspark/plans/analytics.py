@@ -13,28 +13,32 @@ Models are Spark ML pipelines (distributed training and scoring).
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailspark.functions import EARTH_RADIUS_M
 from trailspark.operators.blocks import summarize_blocks
+from trailspark.operators.series import BUCKET
 from trailspark.plans.points import enriched_feed
 from trailspark.plans.reports import complete_ride_blocks_of
+from trailspark.storage import stored
 
 RIDE_CLUSTERS = 4
 SEED = 7
 # Blocks the classifier flags: declared type differs and the model's
 # confidence in its own prediction is at least this.
 MISLABEL_CONFIDENCE = 0.8
-# Share of blocks (by a hash of the block id) held out to measure accuracy.
-HOLDOUT_SHARE = 0.2
+# Parts of the blocks that are scored by a model of the others.
+FOLDS = 3
 DEFAULT_TOLERANCE_M = 10.0
 
 
@@ -78,9 +82,11 @@ def cluster_rides(rides: DataFrame, k: int = RIDE_CLUSTERS, seed: int = SEED) ->
             KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed),
         ]
     )
-    # Training passes over the rides many times; keep the (one row per ride)
+    # Training passes over the rides many times; store the (one row per ride)
     # input instead of recomputing the point pipeline for every pass.
-    rides = rides.persist()
+    rides = stored(rides, "rides")
+    if rides.isEmpty():
+        return rides.withColumn("cluster", F.lit(None).cast("int"))
     model = pipeline.fit(rides)
     return model.transform(rides).drop("_raw", "_features")
 
@@ -132,74 +138,94 @@ def block_features(enriched: DataFrame) -> DataFrame:
     return feats.fillna(0.0, subset=list(BLOCK_FEATURES))
 
 
-def _holdout(block_id: Column) -> Column:
-    return F.pmod(F.xxhash64(block_id), F.lit(1000)) < int(HOLDOUT_SHARE * 1000)
+def classify_blocks(features: DataFrame, seed: int = SEED) -> DataFrame:
+    """Adds ``predicted_type`` and its ``confidence``, each from a model that did not see the block.
 
-
-def classify_blocks(features: DataFrame, seed: int = SEED) -> tuple[DataFrame, float]:
-    """Train on blocks outside the holdout; score every block; return holdout accuracy."""
-    label = StringIndexer(inputCol="activity_type", outputCol="_label", handleInvalid="keep")
+    Blocks fall into folds by a hash of their id; those of one fold are scored by a model of the
+    others.  Both columns are NULL where the other folds hold no block to learn from.
+    """
+    # One row per block, read by every training pass.
+    features = stored(features.withColumn("_fold", F.pmod(F.xxhash64("block_id"), F.lit(FOLDS))), "block-features")
+    unscored = features.withColumns({"predicted_type": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+    if features.isEmpty():
+        return unscored.drop("_fold")
+    label = StringIndexer(inputCol="activity_type", outputCol="_label").fit(features)
     assemble = VectorAssembler(inputCols=list(BLOCK_FEATURES), outputCol="_features")
     forest = RandomForestClassifier(
         featuresCol="_features", labelCol="_label", predictionCol="_pred", probabilityCol="_prob",
         numTrees=40, maxDepth=6, seed=seed,
     )
-    # One row per block, read by every training pass: keep it.
-    features = features.persist()
-    train = features.where(~_holdout(F.col("block_id")))
-    model = Pipeline(stages=[label, assemble, forest]).fit(train)
-    labels = model.stages[0].labels
-    back = IndexToString(inputCol="_pred", outputCol="predicted_type", labels=labels)
-    scored = back.transform(model.transform(features))
-    scored = scored.withColumn("confidence", F.array_max(vector_to_array(F.col("_prob"))))
-    held = scored.where(_holdout(F.col("block_id")))
-    stats = held.agg(F.avg(F.when(F.col("predicted_type") == F.col("activity_type"), 1.0).otherwise(0.0))).first()[0]
-    accuracy = float(stats) if stats is not None else float("nan")
-    return scored, accuracy
+    back = IndexToString(inputCol="_pred", outputCol="predicted_type", labels=label.labels)
+    parts = []
+    for fold in range(FOLDS):
+        train = features.where(F.col("_fold") != fold)
+        if train.isEmpty():
+            parts.append(unscored.where(F.col("_fold") == fold))
+            continue
+        model = Pipeline(stages=[label, assemble, forest, back]).fit(train)
+        scored = model.transform(features.where(F.col("_fold") == fold))
+        parts.append(scored.withColumn("confidence", F.array_max(vector_to_array(F.col("_prob")))).select(*unscored.columns))
+    return reduce(DataFrame.unionByName, parts).drop("_fold")
 
 
 def activity_type_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Every block with its predicted type and whether its declared type looks wrong."""
-    scored, _ = classify_blocks(block_features(enriched_feed(spark, root)))
+    scored = classify_blocks(block_features(enriched_feed(spark, root)))
     suspicious = (F.col("predicted_type") != F.col("activity_type")) & (F.col("confidence") >= MISLABEL_CONFIDENCE)
     return scored.select(
         "block_id", "athlete", "activity_type", "predicted_type", "confidence",
-        _holdout(F.col("block_id")).alias("held_out"),
-        suspicious.alias("suspicious"),
+        F.coalesce(suspicious, F.lit(False)).alias("suspicious"),
     )
 
 
 # ------------------------------------------------------- simplification
 
 
+def _needed(x: np.ndarray, y: np.ndarray, tolerance: float) -> np.ndarray:
+    """Which points of a line to keep so that no other is further than ``tolerance`` from what is drawn.
+
+    Keeps both ends, and splits at the point furthest from the line between them while it is too far.
+    """
+    keep = np.zeros(len(x), bool)
+    keep[[0, -1]] = True
+    open_pieces = [(0, len(x) - 1)]
+    while open_pieces:
+        a, b = open_pieces.pop()
+        if b - a < 2:
+            continue
+        dx, dy = x[b] - x[a], y[b] - y[a]
+        px, py = x[a + 1 : b] - x[a], y[a + 1 : b] - y[a]
+        length = dx * dx + dy * dy
+        along = np.clip((px * dx + py * dy) / length, 0.0, 1.0) if length else 0.0
+        away = np.hypot(px - along * dx, py - along * dy)
+        far = int(away.argmax())
+        if away[far] > tolerance:
+            middle = a + 1 + far
+            keep[middle] = True
+            open_pieces += [(a, middle), (middle, b)]
+    return keep
+
+
 def simplify_tracks(enriched: DataFrame, tolerance_m: float = DEFAULT_TOLERANCE_M) -> DataFrame:
-    """Thin each block's track so the drawn line stays within ``tolerance_m``.
-
-    Points are snapped to a grid whose cells have a diagonal of at most the
-    tolerance; of each run of consecutive points in one cell only the first
-    is kept.  A dropped point shares a cell with the kept point that opened
-    its run, so it lies within the tolerance of the drawn line.  Runs are
-    found with the block predecessor already computed by the pipeline, so
-    no extra window or shuffle is needed.  Points without a position cannot
-    be drawn and are left out.
+    """The points needed to draw each block's track within ``tolerance_m`` of every point left out.
+
+    Blocks are drawn hour by hour, so that a task holds an hour of a block at most; the ends of
+    each such piece are kept.  Copies of a point count once.  Points without a position
+    cannot be drawn and are left out.
     """
-    side_deg = tolerance_m / math.sqrt(2.0) / (EARTH_RADIUS_M * math.pi / 180.0)
-
-    def cell(lat: Column, lon: Column) -> Column:
-        row = F.floor(lat / side_deg)
-        edge = F.least(F.abs(row * side_deg), F.abs((row + 1) * side_deg))
-        edge = F.when(row * (row + 1) < 0, F.lit(0.0)).otherwise(edge)
-        width = side_deg / F.cos(F.radians(F.least(edge, F.lit(89.9))))
-        return F.struct(row.alias("r"), F.floor(lon / width).alias("c"))
-
-    prev = F.when(F.col("new_block") == 0, F.col("_prev2"))
-    here = cell(F.col("lat"), F.col("lon"))
-    before = cell(prev["lat"], prev["lon"])
-    opens_run = prev.isNull() | prev["lat"].isNull() | prev["lon"].isNull() | (here != before)
-    drawable = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    return enriched.where(drawable & opens_run).select(
-        "block_id", "athlete", "activity_type", "epoch_s", "time", "lat", "lon"
-    )
+    piece = ["block_id", "athlete", "activity_type", BUCKET]
+
+    def simplify(points: pd.DataFrame) -> pd.DataFrame:
+        points = points.sort_values(["epoch_s", "lat", "lon"], ignore_index=True)
+        lat, lon = points["lat"].to_numpy(), points["lon"].to_numpy()
+        east = (lon - lon[0] + 180.0) % 360.0 - 180.0
+        x = np.radians(east) * np.cos(np.radians(lat.mean())) * EARTH_RADIUS_M
+        return points[_needed(x, np.radians(lat) * EARTH_RADIUS_M, tolerance_m)]
+
+    drawable = enriched.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    distinct = drawable.groupBy(*piece, "epoch_s", "lat", "lon").agg(F.min("time").alias("time"))
+    kept = distinct.groupBy(*piece).applyInPandas(simplify, distinct.schema)
+    return kept.select("block_id", "athlete", "activity_type", "epoch_s", "time", "lat", "lon")
 
 
 def track_simplification(spark: SparkSession, root: str, tolerance_m: float = DEFAULT_TOLERANCE_M) -> DataFrame:
