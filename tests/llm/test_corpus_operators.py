@@ -4,6 +4,7 @@ All texts, pages and labels here are made up for the tests.
 """
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -241,6 +242,18 @@ def test_quality_keeps_clean_text_and_rejects_noise(make, nothing):
     assert quality.judge(nothing, labels).count() == 0
 
 
+def test_quality_knows_words_and_their_order_in_any_script(make):
+    rng = random.Random(4)
+    words = ["".join(w) for w in itertools.product("ажм", repeat=4)]
+    known, unknown = words[::2], words[1::2]
+    chain = lambda start: " ".join(known[(start + i) % len(known)] for i in range(40))
+    texts = [*(chain(i) for i in range(40)), chain(3), " ".join(rng.choices(known, k=40)), " ".join(rng.choices(unknown, k=40))]
+    docs = make([(i, t, "ru", "x") for i, t in enumerate(texts)], DOCS)
+    labels = make([(i, 1, 0) for i in range(40)], "doc_id bigint, quality int, toxic int")
+    found = [r["perplexity"] for r in quality.judge(docs, labels).orderBy("doc_id").collect()]
+    assert found[40] * 1.1 < found[41] and found[41] * 1.1 < found[42]
+
+
 def test_model_probabilities_sum_to_one():
     rng = np.random.default_rng(2)
     gram, n = np.unique(rng.integers(0, 64**4, 5000) % 99_991, return_counts=True)

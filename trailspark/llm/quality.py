@@ -1,14 +1,20 @@
 """Judge documents by how well a language model of trusted text predicts them.
 
-The model is an interpolated modified Kneser-Ney n-gram model over 64 symbols
-(letters by case, white space, digits, punctuation and classes of other UTF-8
-bytes).  Every trusted document is counted.  Counts of the four-symbol grams
-are summed in shards by Spark; as there are at most 64**4 of them, whatever the
-corpus, the finished table of log probabilities fits each worker, and scoring a
-document needs no shuffle.
-
-A document is rejected if its perplexity lies above a high quantile of the
-trusted documents' perplexities in its own language.
+The model is an interpolated Kneser-Ney model of words and pairs of words.  Below
+them stands a small model of spelling, which gives every word a probability,
+also one never seen: a modified Kneser-Ney model of four-symbol grams over 64
+symbols (letters by case, white space, digits, punctuation and classes of other
+UTF-8 bytes).
+
+All words and pairs of all trusted documents are counted, so the tables of
+counts grow with the corpus and stay distributed.  A text's log probability is
+the sum, over its words and pairs, of how often each occurs times a value that
+depends on it alone.  So each text sends its distinct words and pairs to a join
+with the model, and the products are summed.
+
+Trusted documents are scored as if they had not been counted: their own words and
+pairs are taken off the counts.  Each language's threshold is chosen on these
+scores and those of documents labelled as bad or toxic.
 """
 
 from __future__ import annotations
@@ -17,18 +23,22 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailspark.llm.shared import with_fields
-from trailspark.llm.text import text_slices, utf8
+from trailspark.llm.shared import written
+from trailspark.llm.text import SpanHasher, mix, text_slices, utf8
 
 SYMBOLS = 64
 ORDER = 4
-QUANTILE = 0.995
+DISCOUNT = 0.75
+# Shares of clean documents that a threshold may keep.
+QUANTILES = (0.995,)
 MARGIN = 1.25
-BROADCAST_LABELS = 5_000_000
+COUNTED_BYTES = 8 << 20
+BROADCAST_ROWS = 5_000_000
 
 
 def _symbol_table() -> np.ndarray:
@@ -45,33 +55,61 @@ def _symbol_table() -> np.ndarray:
 
 
 _SYMBOL = _symbol_table()
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_TEXT_END = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every text's grams as numbers of 24 bits, one per byte, and the texts' bounds.
+def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where words start and end, and where each text's words begin and end.
 
-    The symbols before a text count as line ends, so each byte closes one gram.
+    Words stand between white space; characters from U+3000 on, whose scripts mostly have no spaces,
+    are words of their own.  Each text begins with an empty word, which stands for its end as well.
     """
-    data, bounds = utf8(column)
-    symbols = _SYMBOL[data].astype(np.int32)
+    space = _SPACE[data]
+    cuts = np.zeros(len(data) + 1, bool)
+    characters = np.flatnonzero((data & 0xC0) != 0x80)
+    wide = data[characters] >= 0xE3
+    cuts[characters[wide]] = True
+    cuts[characters[1:][wide[:-1]]] = True
+    cuts[:-1] |= space
+    cuts[1:] |= space
+    cuts[bounds] = True
+    places = np.flatnonzero(cuts)
+    first = np.flatnonzero(~space[places[:-1]])
+    starts, ends = places[first], places[first + 1]
+    at = np.searchsorted(starts, bounds)
+    texts = np.arange(len(bounds) - 1)
+    return np.insert(starts, at[:-1], bounds[:-1]), np.insert(ends, at[:-1], bounds[:-1]), at + np.append(texts, len(texts))
+
+
+def _spelling(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The grams that end at each byte of the words and at the space after them, those bytes' symbols, and the words' bounds."""
+    sizes = ends - starts + 1
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    position = np.arange(bounds[-1]) - np.repeat(bounds[:-1], sizes)
+    symbols = _SYMBOL[data[np.minimum(position + np.repeat(starts, sizes), len(data) - 1)]].astype(np.int32)
+    symbols[bounds[1:] - 1] = 52
     grams = symbols.copy()
-    position = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
     for back in range(1, ORDER):
-        before = np.full(len(data), 53, np.int32)
-        before[back:] = symbols[:-back] if back < len(data) else symbols[:0]
+        before = np.full(len(symbols), 53, np.int32)
+        before[back:] = symbols[:-back] if back < len(symbols) else symbols[:0]
         before[position < back] = 53
         grams |= before << (6 * back)
-    return grams, bounds
+    return grams, symbols, bounds
 
 
 def count_grams(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """How often each gram occurs in all texts: ``gram`` and ``n``."""
+    """How often each gram of symbols occurs in the words of all texts: ``gram`` and ``n``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**ORDER, np.int32)
+        total = np.zeros(SYMBOLS**ORDER, np.int64)
         for batch in text_slices(batches, text_col):
-            seen, n = np.unique(_grams(batch[text_col])[0], return_counts=True)
-            total[seen] += n.astype(np.int32)
+            data, bounds = utf8(batch[text_col])
+            if not len(data):
+                continue
+            starts, ends, _ = _words(data, bounds)
+            seen, n = np.unique(_spelling(data, starts, ends)[0], return_counts=True)
+            total[seen] += n
         seen = np.flatnonzero(total)
         for at in range(0, len(seen), 1 << 16):
             part = seen[at : at + (1 << 16)]
@@ -102,55 +140,155 @@ def kneser_ney(gram: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.log(p)
 
 
-def add_perplexity(docs: DataFrame, model: Broadcast, text_col: str = "text", name: str = "perplexity") -> DataFrame:
-    """``docs`` with each text's perplexity per symbol, null for a null or empty text."""
+class _Slice:
+    """The words of a slice of texts: hashes, those of the next word, log probabilities of the spelling, and sizes in bytes."""
+
+    def __init__(self, column: pa.Array, spelling: np.ndarray) -> None:
+        data, bounds = utf8(column)
+        starts, ends, at = _words(data, bounds)
+        self.word = SpanHasher(data).spans(starts, ends) ^ _TEXT_END
+        self.next = np.roll(self.word, -1)
+        self.next[at[1:] - 1] = _TEXT_END
+        grams, symbols, edges = _spelling(data, starts, ends)
+        # A symbol's probability is shared by the bytes it stands for.
+        each = spelling[grams] - np.log(np.bincount(_SYMBOL, minlength=SYMBOLS).clip(1))[symbols]
+        self.spelled = np.add.reduceat(each, edges[:-1])
+        self.size = np.diff(edges)
+        self.text = np.repeat(np.arange(len(bounds) - 1), np.diff(at))
+
+
+def _pair(word: np.ndarray, following: np.ndarray) -> np.ndarray:
+    return word ^ (following << np.uint64(1) | following >> np.uint64(63))
+
+
+def count_pairs(docs: DataFrame, spelling: Broadcast) -> DataFrame:
+    """How often each word follows another in all texts: ``word``, ``next``, ``pair``, ``n``, and ``spelled`` of the next word."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text_col):
-            grams, bounds = _grams(batch[text_col])
-            sums = np.concatenate([[0.0], np.cumsum(model.value[grams], dtype=np.float64)])[bounds]
-            n = np.diff(bounds)
-            value = np.exp(-np.diff(sums) / np.maximum(n, 1))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(value, pa.float64(), mask=n == 0)], [*batch.schema.names, name])
+        for batch in text_slices(batches, "text", COUNTED_BYTES):
+            batch = batch.filter(pc.greater(pc.binary_length(batch["text"]), 0))
+            if not len(batch):
+                continue
+            s = _Slice(batch["text"], spelling.value)
+            pair, first, n = np.unique(_pair(s.word, s.next), return_index=True, return_counts=True)
+            spelled = np.empty(len(s.word))
+            spelled[:-1] = s.spelled[1:]
+            ends = s.next == _TEXT_END
+            spelled[ends] = s.spelled[0]
+            columns = [s.word[first].view(np.int64), s.next[first].view(np.int64), pair.view(np.int64), n, spelled[first]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "next", "pair", "n", "spelled"])
+
+    found = docs.select("text").mapInArrow(run, "word bigint, next bigint, pair bigint, n bigint, spelled double")
+    return found.groupBy("word", "next", "pair").agg(F.sum("n").alias("n"), F.min("spelled").alias("spelled"))
+
 
-    return docs.mapInArrow(run, with_fields(docs.schema, **{name: "double"}))
+def word_model(pairs: DataFrame) -> tuple[DataFrame, float]:
+    """What is known of each word and pair, and what every word adds to a text's log probability.
 
+    A known ``key`` adds ``log(1 + (kinds - DISCOUNT) * weight) + rest``.  The first part is the gain
+    of a pair over its second word alone, or of a word over its spelling; ``rest`` is the share that
+    a word's followers leave to words not seen after it.  ``seen`` is how often the key was counted.
+    """
+    followed = pairs.groupBy("word").agg(F.count("*").alias("followers"), F.sum("n").alias("seen"))
+    words = written(
+        pairs.groupBy(F.col("next").alias("word")).agg(F.count("*").alias("leaders"), F.min("spelled").alias("spelled")).join(followed, "word"), "words"
+    )
+    kinds, total = words.agg(F.count("*"), F.sum("leaders")).first()
+    unseen = DISCOUNT * kinds / total
+    weight = 1 / (DISCOUNT * kinds * F.exp("spelled"))
+    gain = F.log1p((F.col("leaders") - DISCOUNT) * weight)
+    rest = F.log(DISCOUNT * F.col("followers") / F.col("seen"))
+    alone = words.select(F.col("word").alias("next"), (F.col("spelled") + gain + float(np.log(unseen))).alias("alone"))
+    joined = pairs.select("word", "next", "pair", "n").join(words.select("word", "followers"), "word").join(alone, "next")
+    model = words.select(F.col("word").alias("key"), F.col("leaders").alias("kinds"), weight.alias("weight"), rest.alias("rest"), "seen").unionAll(
+        joined.select("pair", "n", 1 / (DISCOUNT * F.col("followers") * F.exp("alone")), F.lit(0.0), "n")
+    )
+    return model, float(np.log(unseen))
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Documents with a label of good quality and none of toxicity."""
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col(id_col)).distinct()
-    if good.count() <= BROADCAST_LABELS:
-        good = F.broadcast(good)
-    return docs.join(good, id_col, "left_semi")
 
+def perplexities(docs: DataFrame, spelling: Broadcast, model: DataFrame, unseen: float) -> DataFrame:
+    """``text_key`` and ``perplexity`` per byte of the texts of ``docs`` (text_key, text, trusted) that are not empty."""
 
-def judge(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            batch = batch.filter(pc.greater(pc.binary_length(batch["text"]), 0))
+            if not len(batch):
+                continue
+            s = _Slice(batch["text"], spelling.value)
+            base = np.bincount(s.text, s.spelled + unseen)
+            size = np.bincount(s.text, s.size).astype(np.int64)
+            yield _rows(batch, np.arange(len(batch)), None, None, base, size)
+            for keys in (s.word, _pair(s.word, s.next)):
+                _, first, n = np.unique(mix(keys + s.text.astype(np.uint64) * _TEXT_END), return_index=True, return_counts=True)
+                yield _rows(batch, s.text[first], keys[first], n, None, None)
+
+    asked = docs.select("text_key", "text", "trusted").mapInArrow(run, "text_key bigint, trusted boolean, key bigint, n int, base double, size bigint")
+    own = F.when(F.col("trusted"), F.col("n")).otherwise(0)
+    kinds = F.col("kinds") * (1 - own / F.col("seen"))
+    known = F.when(F.col("seen") > own, F.col("n") * (F.log1p(F.greatest(F.lit(0.0), kinds - DISCOUNT) * F.col("weight")) + F.col("rest")))
+    total = F.sum(F.coalesce("base", known, F.lit(0.0)))
+    return asked.join(model, "key", "left").groupBy("text_key").agg(F.exp(-total / F.sum("size")).alias("perplexity"))
+
+
+def _rows(batch: pa.RecordBatch, text: np.ndarray, key, n, base, size) -> pa.RecordBatch:
+    def column(values, kind: pa.DataType) -> pa.Array:
+        return pa.nulls(len(text), kind) if values is None else pa.array(values, kind)
+
+    keys = None if key is None else key.view(np.int64)
+    columns = [batch["text_key"].take(pa.array(text)), batch["trusted"].take(pa.array(text))]
+    columns += [column(keys, pa.int64()), column(n, pa.int32()), column(base, pa.float64()), column(size, pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, ["text_key", "trusted", "key", "n", "base", "size"])
+
+
+def _small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def thresholds(labelled: DataFrame) -> DataFrame:
+    """``scope`` (a language, or null for all together) and its ``threshold``, from labelled texts (lang, perplexity, trusted).
+
+    Of some high quantiles of the trusted texts' perplexities it is the one that has the largest
+    share of the other texts above it, less the share of trusted ones it gives up.
+    """
+    scopes = F.array_distinct(F.array(F.lit(None).cast("string"), "lang"))
+    labelled = labelled.where("perplexity is not null").select(F.explode(scopes).alias("scope"), "perplexity", "trusted")
+    found = labelled.where("trusted").groupBy("scope").agg(F.percentile_approx("perplexity", list(QUANTILES), 10_000).alias("at"))
+    others = labelled.where("not trusted").select(F.col("scope").alias("_scope"), "perplexity")
+    choices = found.select("scope", F.posexplode("at").alias("i", "threshold"))
+    choices = choices.join(others, F.col("scope").eqNullSafe(F.col("_scope")), "left").groupBy("scope", "i", "threshold")
+    rejected = F.coalesce(F.avg((F.col("perplexity") > F.col("threshold")).cast("double")), F.lit(0.0))
+    choices = choices.agg((rejected + F.element_at(F.array(*map(F.lit, QUANTILES)), F.col("i") + 1)).alias("gain"))
+    return choices.groupBy("scope").agg((F.max_by("threshold", F.struct("gain", "i")) * MARGIN).alias("threshold"))
+
+
+def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``perplexity``, the ``threshold`` of its language, and ``kept``.
 
-    ``docs`` has doc_id, text and lang; ``labels`` has doc_id, quality and toxic.  The threshold is
-    the quantile of trusted documents' perplexities, times ``margin``; a language without trusted
-    documents, or a null one, takes that of all of them.  Null and empty texts have no perplexity
-    and are kept, and so is everything if no document is trusted.  Repeated rows are judged alike.
-    Input columns named perplexity, threshold or kept are replaced.
+    ``docs`` has doc_id, text and lang; ``labels`` has doc_id, quality and toxic.  Documents labelled
+    as good and not toxic are trusted; the other labelled ones are to be rejected.  A language
+    without trusted documents, or a null one, takes the threshold of all of them.  Null and empty
+    texts have no perplexity and are kept, and so is everything if no document is trusted.  Repeated
+    rows are judged alike.  Input columns named perplexity, threshold or kept are replaced.
     """
     docs = docs.drop("perplexity", "threshold", "kept")
-    trusted = trusted_documents(docs.select("doc_id", "text", "lang"), labels)
-    counts = count_grams(trusted).toArrow()
+    good = F.coalesce(F.expr("quality = 1 and coalesce(toxic, 0) = 0"), F.lit(False))
+    marks = _small(labels.where("doc_id is not null").groupBy("doc_id").agg(F.max(good).alias("trusted")))
+    key = F.xxhash64("text").alias("text_key")
+    marked = docs.select("doc_id", "text", key).join(marks, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
+    counts = count_grams(marked.where("trusted")).toArrow()
     if not len(counts):
         return docs.withColumns({"perplexity": F.lit(None).cast("double"), "threshold": F.lit(None).cast("double"), "kept": F.lit(True)})
-    # Half precision is ample for a mean over a text, and at most 32 MB travel to each worker.
-    table = kneser_ney(counts["gram"].to_numpy(), counts["n"].to_numpy()).astype(np.float16)
-    model = docs.sparkSession.sparkContext.broadcast(table)
-    cube = add_perplexity(trusted, model).cube("lang").agg(
-        F.percentile_approx("perplexity", quantile, 10_000).alias("q"), F.grouping("lang").alias("all_languages")
-    )
-    own = cube.where("all_languages = 0 and lang is not null").select(F.col("lang").alias("_lang"), (F.col("q") * margin).alias("_own"))
-    common = cube.where("all_languages = 1").first()["q"]
-    common = F.lit(None if common is None else common * margin).cast("double")
+    spelling = docs.sparkSession.sparkContext.broadcast(kneser_ney(counts["gram"].to_numpy(), counts["n"].to_numpy()).astype(np.float16))
+    model, unseen = word_model(written(count_pairs(marked.where("trusted"), spelling), "pairs"))
+    scores = _small(written(perplexities(marked, spelling, model, unseen), "perplexities"))
+    limits = written(thresholds(docs.select("doc_id", "lang", key).join(marks, "doc_id").join(scores, "text_key")), "thresholds")
+    common = limits.where("scope is null").first()
+    own = F.broadcast(limits.where("scope is not null"))
     return (
-        add_perplexity(docs, model)
-        .join(own, F.col("lang") == F.col("_lang"), "left")
-        .withColumn("threshold", F.coalesce("_own", common))
+        docs.withColumn("text_key", F.xxhash64("text"))
+        .join(scores, "text_key", "left")
+        .join(own, F.col("lang") == F.col("scope"), "left")
+        .withColumn("threshold", F.coalesce("threshold", F.lit(common and common["threshold"]).cast("double")))
         .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
-        .drop("_lang", "_own")
+        .drop("text_key", "scope")
     )
