@@ -254,6 +254,14 @@ def test_quality_knows_words_and_their_order_in_any_script(make):
     assert found[40] * 1.1 < found[41] and found[41] * 1.1 < found[42]
 
 
+def test_threshold_gives_up_clean_texts_only_to_reject_more_others(make):
+    clean = [(lang, float(i), True) for lang in ("en", "de") for i in range(1, 1001)]
+    others = [("en", 975.0, False)] * 50
+    found = quality.thresholds(make(clean + others, "lang string, perplexity double, trusted boolean"))
+    limits = {r["scope"]: r["threshold"] for r in found.collect()}
+    assert limits["en"] == 970 and limits["de"] == 995
+
+
 def test_model_probabilities_sum_to_one():
     rng = np.random.default_rng(2)
     gram, n = np.unique(rng.integers(0, 64**4, 5000) % 99_991, return_counts=True)

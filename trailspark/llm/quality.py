@@ -35,8 +35,7 @@ SYMBOLS = 64
 ORDER = 4
 DISCOUNT = 0.75
 # Shares of clean documents that a threshold may keep.
-QUANTILES = (0.995,)
-MARGIN = 1.25
+QUANTILES = (0.97, 0.98, 0.985, 0.99, 0.995)
 COUNTED_BYTES = 8 << 20
 BROADCAST_ROWS = 5_000_000
 
@@ -258,7 +257,7 @@ def thresholds(labelled: DataFrame) -> DataFrame:
     choices = choices.join(others, F.col("scope").eqNullSafe(F.col("_scope")), "left").groupBy("scope", "i", "threshold")
     rejected = F.coalesce(F.avg((F.col("perplexity") > F.col("threshold")).cast("double")), F.lit(0.0))
     choices = choices.agg((rejected + F.element_at(F.array(*map(F.lit, QUANTILES)), F.col("i") + 1)).alias("gain"))
-    return choices.groupBy("scope").agg((F.max_by("threshold", F.struct("gain", "i")) * MARGIN).alias("threshold"))
+    return choices.groupBy("scope").agg(F.max_by("threshold", F.struct("gain", "i")).alias("threshold"))
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
