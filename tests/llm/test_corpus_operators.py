@@ -229,6 +229,13 @@ def test_main_text_leaves_out_what_stands_beside_the_article(make):
     assert found == {1: text, 2: text, 3: "", 4: "", 5: "<div class='ad", 6: "plain"}
 
 
+def test_main_text_is_whole_whatever_the_markup_says():
+    long = "A sentence of the story that goes on for quite a while. " * 8
+    long = long.strip()
+    teaser = html.main_text(f'<div><p>{long}</p><p>{long}</p></div><article class="card"><p>Teaser</p></article>')
+    assert teaser.startswith(f"{long}\n{long}")
+
+
 def test_quality_keeps_clean_text_and_rejects_noise(make, nothing):
     rng = random.Random(9)
     word = lambda: "".join(rng.choices(["ka", "ro", "mi", "ten", "sul"], k=rng.randint(1, 3)))

@@ -108,10 +108,10 @@ def page_lines(html: str) -> tuple[list[str], list[bool]]:
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by line ends; empty if there is no text.
 
-    If some text lies in an article element, lines outside count as blank.
+    Lines outside article elements count as blank if those elements hold the longer text.
     """
     lines, inside = page_lines(html or "")
-    marked = any(i and line for line, i in zip(lines, inside, strict=True))
+    marked = sum(len(line) * (1 if i else -1) for line, i in zip(lines, inside, strict=True)) >= 0
     lengths = np.array([len(line) * (i or not marked) for line, i in zip(lines, inside, strict=True)] + [0] * WINDOW, np.int64)
     filled = np.flatnonzero(lengths)
     if not len(filled):
