@@ -234,6 +234,12 @@ def test_main_text_is_whole_whatever_the_markup_says():
     long = long.strip()
     teaser = html.main_text(f'<div><p>{long}</p><p>{long}</p></div><article class="card"><p>Teaser</p></article>')
     assert teaser.startswith(f"{long}\n{long}")
+    parted = f'<nav>Home</nav><h1>Title</h1><p>Intro.</p><div class="ad">Buy</div><p>{long}</p><div class="share">Share</div><p>The end.</p><footer>c</footer>'
+    assert html.main_text(parted) == f"Title\nIntro.\n{long}\nThe end."
+    side = '<div class="sidebar">Links</div>'
+    assert html.main_text(f'<div class="content with-sidebar"><article><p>{long}</p></article>{side}</div>') == long
+    assert html.main_text(f'<div class="content with-sidebar"><p>{long}</p>{side}</div>') == long
+    assert html.main_text(f'<p>{long}</p><div id="comments"><p>{long}</p><p>{long}</p></div>') == long
 
 
 def test_quality_keeps_clean_text_and_rejects_noise(make, nothing):
