@@ -11,6 +11,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from trailspark.llm import contamination, html, lines, near, packing, passages, quality, urls, vectors, warc
@@ -72,6 +73,18 @@ def test_packing_places_every_id_once_and_leaves_no_gap(docs, texts, ranks, noth
     assert packing.pack(nothing, ranks).count() == 0
 
 
+def test_ids_are_right_for_runs_of_mixed_white_space(ranks):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(6)
+    spaces = [" ", "\u00a0", "\n", "\t", "\x0b", "\x85", "\u2003", "\u3000"]
+    texts = ["a \u00a0 \u00a0 b", "a\n ", *("a".join("".join(rng.choices(spaces, [4, *[1] * 7], k=rng.randint(1, 5))) for _ in range(4)) for _ in range(300))]
+    ids, bounds = packing.ByteBpe(ranks).encode(pa.array(texts))
+    for i, text in enumerate(texts):
+        assert ids[bounds[i] : bounds[i + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_keeps_all_three_limits(make, ranks):
     rows = [(i, "answer " * (i % 90 + 1), " question" * (i % 50)) for i in range(300)]
     packed = packing.pack(make(rows, "doc_id bigint, text string, prompt string"), ranks, prompt_col="prompt", max_tokens=128, max_segments=3, max_loss_tokens=70)

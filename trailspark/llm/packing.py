@@ -28,6 +28,8 @@ from trailspark.llm.text import text_slices
 
 # How this vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A space beside other white space, of any script.
+_SPACE_RUN = r" [\s\x{0B}\x{85}\p{Z}]|[\s\x{0B}\x{85}\p{Z}] "
 END_OF_TEXT = "<|endoftext|>"
 END_ID = 0
 POOL = 256
@@ -39,8 +41,8 @@ class ByteBpe:
 
     Most words of a corpus repeat, so a column is cut before single spaces and
     each distinct piece is encoded once; a worker remembers the pieces it has
-    met.  A text with two spaces in a row is encoded whole, as its runs of
-    white space may form one token.
+    met.  A text with a space next to other white space is encoded whole, as
+    its runs of white space may form one token.
     """
 
     def __init__(self, ranks_file: str) -> None:
@@ -78,7 +80,7 @@ class ByteBpe:
         if not len(texts):
             return np.zeros(0, np.uint32), np.zeros(1, np.int64)
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        whole = pc.match_substring(texts, "  ")
+        whole = pc.match_substring_regex(texts, _SPACE_RUN)
         pieces = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         counts = pc.list_value_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
         firsts = np.cumsum(counts) - counts
