@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailspark.llm import contamination, html, lines, near, packing, passages, quality, urls, vectors, warc
+from trailspark.llm import bytepairs, contamination, html, lines, middle, near, packing, passages, quality, urls, vectors, warc
 from trailspark.storage import fresh_dir
 
 URL_RULES = (
@@ -97,3 +97,25 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity of every document under a model of trusted ones, and whether it is good enough to keep."""
     docs = table(spark, root, "documents").select("doc_id", "lang", "text")
     return quality.judge(docs, table(spark, root, "labels")).drop("text")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents encoded by the 50k byte-level BPE vocabulary and decoded again."""
+    encoded = bytepairs.encode(table(spark, root, "documents"), vocabulary())
+    return bytepairs.decode(encoded, vocabulary()).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def rearranged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents rearranged for filling in the middle, and restored again."""
+    docs = middle.rearrange(table(spark, root, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id",
+        "n",
+        "form",
+        F.char_length("prefix").cast("bigint").alias("prefix_chars"),
+        F.char_length("middle").cast("bigint").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
