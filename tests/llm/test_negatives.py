@@ -51,7 +51,7 @@ def test_given_vectors(spark, odd_root, monkeypatch, at_once):
 def test_ties_copies_and_unusable_rows(make):
     # Made up for the test: equal vectors, few rows of a label, vectors of other lengths, missing and endless components.
     rows = [(i, [1.0, 0.5, float(i % 3) / 4], i % 2) for i in range(120)]
-    rows += [(200, [1.4, 0.1], 7), (201, [1.4, 0.1, 0.0], 7), (250, None, 1), (251, [float("nan")] * 3, 0), (252, [1.0, None, 1.0], 0)]
+    rows += [(200, [1.4, 0.1], 7), (201, [1.4, 0.1, 0.0], 7), (202, [0.9, 0.1, 0.0], 3), (250, None, 1), (251, [float("nan")] * 3, 0), (252, [1.0, None, 1.0], 0)]
     rows += [(None, [1.0, 1.0, 1.0], 0), (253, [float("inf"), 1.0, 1.0], 1), (300, [-1.0, -1.0, -1.0], 1), (350, [], 0), (254, [1.0, 1.0, 1.0], None)]
     vectors = make(rows, "vec_id long, embedding array<float>, label int")
     expected = all_pairs([r.asDict() for r in vectors.collect()])
