@@ -6,7 +6,8 @@ among equals, until no pair of the word is left in that table.  Decoding joins
 ids with their bytes and aggregates these in order.  Spark deals the texts out;
 each Python worker runs the queries in a DuckDB of its own.
 
-Words repeat, so each worker contracts a word once and remembers its ids.
+Words repeat, so each worker contracts a word once and remembers its ids under a
+64-bit hash of the word.
 """
 
 from __future__ import annotations
@@ -22,27 +23,30 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailspark.llm.text import text_slices, utf8
+from trailspark.llm.text import SpanHasher, text_slices, utf8
 
 # How these vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE_BYTES = 4 << 20
-REMEMBERED = 600_000
+REMEMBERED = 2_000_000
+WORDS_AT_ONCE = 20_000
 LONG_WORD = 200
 
-# ``letters``: word, place, token.  Every step gives all rows of the words that it changes.
+# ``letters``: word, place, token.  ``after`` is the place of the next token and ``following`` that token.
+# Every step gives all rows of the words that it changes.
 CONTRACT_SQL = """
-WITH RECURSIVE parts(step, word, place, token, following) AS (
-    SELECT 0, word, place, token, lead(token) OVER (PARTITION BY word ORDER BY place) FROM letters
+WITH RECURSIVE parts(step, word, place, after, token, following) AS (
+    SELECT 0, word, place::UTINYINT, (place + 1)::UTINYINT, token, lead(token) OVER (PARTITION BY word ORDER BY place) FROM letters
     UNION ALL
     (WITH best AS (
-        SELECT word, min((made::BIGINT << 32) + place) AS pair
+        SELECT word, min((made::BIGINT << 16) + (place::BIGINT << 8) + after) AS pair
         FROM parts JOIN merges ON token = one AND following = other GROUP BY word),
-    contracted AS (
-        SELECT step, word, place, if(place = pair & 4294967295, (pair >> 32)::INTEGER, token) AS token,
-               lag(place) OVER (PARTITION BY word ORDER BY place) IS NOT DISTINCT FROM pair & 4294967295 AS gone
-        FROM parts JOIN best USING (word))
-    SELECT step + 1, word, place, token, lead(token) OVER (PARTITION BY word ORDER BY place) FROM contracted WHERE NOT gone)
+    chosen AS (SELECT word, (pair >> 16)::INTEGER AS made, ((pair >> 8) & 255)::UTINYINT AS spot, (pair & 255)::UTINYINT AS gone FROM best),
+    joined AS (SELECT chosen.*, after AS next_place, following AS next_token FROM chosen JOIN parts ON parts.word = chosen.word AND place = gone)
+    SELECT step + 1, parts.word, place,
+           if(place = spot, next_place, after),
+           if(place = spot, made, token),
+           CASE WHEN place = spot THEN next_token WHEN after = spot THEN made ELSE following END
+    FROM parts JOIN joined ON parts.word = joined.word WHERE place <> gone)
 )
 SELECT word, list(token ORDER BY place) AS ids
 FROM parts JOIN (SELECT word, max(step) AS step FROM parts GROUP BY word) USING (word, step)
@@ -116,46 +120,62 @@ class BytePairs:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.hashes, self.codes = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.flat, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def contract(self, words: list[bytes], query: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words, one after the other, and how many each has."""
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        token = self.letters[np.frombuffer(b"".join(words), np.uint8)]
-        self.db.register("letters", pa.table({"word": np.repeat(np.arange(len(words), dtype=np.int32), sizes), "place": place, "token": token}))
-        ids = self.db.sql(query).to_arrow_table()["ids"].combine_chunks()
-        return ids.flatten().to_numpy(zero_copy_only=False), pc.list_value_length(ids).to_numpy(zero_copy_only=False)
-
-    def _remember(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Codes of known strings, and which of them are known."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return self.codes[at], self.hashes[at] == hashes
+
+    def _remember(self, hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Add strings not known yet."""
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.codes = np.insert(self.codes, at, len(self.bounds) - 1 + order)
+        self.hashes = np.insert(self.hashes, at, hashes[order])
         self.flat = np.concatenate([self.flat, ids.astype(np.uint32)])
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
 
     def _joined(self, codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the words ``codes`` one after the other, and how many there are up to each of ``ends``."""
-        sizes = np.diff(self.bounds)[codes]
+        """Ids of the strings ``codes`` one after the other, and how many there are up to each of ``ends``."""
+        sizes = self.bounds[codes + 1] - self.bounds[codes]
         upto = np.concatenate([[0], np.cumsum(sizes)])
         return self.flat[np.arange(upto[-1]) + np.repeat(self.bounds[codes] - upto[:-1], sizes)], upto[ends]
 
-    def learn(self, chunks: list[bytes]) -> None:
+    def contract(self, words: list[bytes], query: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one after the other, and how many each has."""
+        found = []
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            some = words[first : first + WORDS_AT_ONCE]
+            sizes = np.fromiter(map(len, some), np.int64, len(some))
+            place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            token = self.letters[np.frombuffer(b"".join(some), np.uint8)]
+            self.db.register("letters", pa.table({"word": np.repeat(np.arange(len(some), dtype=np.int32), sizes), "place": place, "token": token}))
+            found += self.db.sql(query).to_arrow_table()["ids"].chunks
+        ids = [chunk.flatten().to_numpy(zero_copy_only=False) for chunk in found]
+        return np.concatenate([np.zeros(0, np.int32), *ids]), np.concatenate([np.zeros(0, np.int64), *(pc.list_value_length(chunk) for chunk in found)])
+
+    def learn(self, chunks: list[bytes], hashes: np.ndarray) -> None:
         """Remember the ids of ``chunks`` of text, each of them one or more words."""
-        words = {chunk: [w.encode() for w in self.split(chunk.decode())] for chunk in chunks}
-        new = list(dict.fromkeys(w for found in words.values() for w in found if w not in self.known))
-        whole = [w for w in new if w in self.ranks]
-        self._remember(whole, np.array([self.ranks[w] for w in whole]), np.ones(len(whole), np.int64))
-        for query, some in (
-            (CONTRACT_SQL, [w for w in new if w not in self.ranks and len(w) <= LONG_WORD]),
-            (CONTRACT_LONG_SQL, [w for w in new if w not in self.ranks and len(w) > LONG_WORD]),
-        ):
-            if some:
-                self._remember(some, *self.contract(some, query))
-        several = [chunk for chunk, found in words.items() if len(found) > 1]
-        if several:
-            codes = np.array([self.known[w] for chunk in several for w in words[chunk]])
-            ids, upto = self._joined(codes, np.cumsum([len(words[chunk]) for chunk in several]))
-            self._remember(several, ids, np.diff(upto, prepend=0))
+        words = [self.split(chunk.decode()) for chunk in chunks]
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        words = [word.encode() for found in words for word in found]
+        upto = np.concatenate([[0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))])
+        own = SpanHasher(np.frombuffer(b"".join(words), np.uint8)).spans(upto[:-1], upto[1:])
+        distinct, first = np.unique(own, return_index=True)
+        new = np.flatnonzero(~self._find(distinct)[1])
+        whole = np.array([self.ranks.get(words[i], -1) for i in first[new]], np.int64)
+        long = upto[first[new] + 1] - upto[first[new]] > LONG_WORD
+        self._remember(distinct[new[whole >= 0]], whole[whole >= 0], np.ones((whole >= 0).sum(), np.int64))
+        for query, chosen in ((CONTRACT_SQL, new[(whole < 0) & ~long]), (CONTRACT_LONG_SQL, new[(whole < 0) & long])):
+            self._remember(distinct[chosen], *self.contract([words[i] for i in first[chosen]], query))
+        several = ~self._find(hashes)[1]
+        ids, upto = self._joined(self._find(own)[0], np.concatenate([[0], ends]))
+        sizes = np.diff(upto)
+        self._remember(hashes[several], ids[np.repeat(several, sizes)], sizes[several])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and where each text begins and ends; a null text has none."""
@@ -167,13 +187,13 @@ class BytePairs:
         starts[np.maximum(bounds - 1, 0)] = False
         starts[bounds] = True
         cuts = np.flatnonzero(starts)
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
-        distinct = chunks.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
+        distinct, first, inverse = np.unique(SpanHasher(data).spans(cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
+        if len(self.hashes) > REMEMBERED:
             self.forget()
-        self.learn([c for c in distinct if c not in self.known])
-        codes = np.fromiter((self.known[c] for c in distinct), np.int64, len(distinct))[chunks.indices.to_numpy(zero_copy_only=False)]
-        return self._joined(codes, np.searchsorted(cuts, bounds))
+        new = ~self._find(distinct)[1]
+        if new.any():
+            self.learn([data[cuts[i] : cuts[i + 1]].tobytes() for i in first[new]], distinct[new])
+        return self._joined(self._find(distinct)[0][inverse], np.searchsorted(cuts, bounds))
 
     def decode(self, column: pa.Array) -> pa.Array:
         """Bytes of each text from its ids (little-endian unsigned 32-bit)."""
@@ -204,7 +224,7 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(ranks_file)
-        for batch in text_slices(batches, "text", SLICE_BYTES):
+        for batch in text_slices(batches, "text"):
             ids, bounds = pairs.encode(batch["text"])
             offsets = pa.py_buffer((4 * bounds).astype(np.int64))
             column = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, offsets, pa.py_buffer(ids.astype("<u4"))])
@@ -221,7 +241,7 @@ def decode(encoded: DataFrame, ranks_file: str, ids_col: str = "token_ids", byte
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(ranks_file)
-        for batch in text_slices(batches, ids_col, 2 * SLICE_BYTES):
+        for batch in text_slices(batches, ids_col):
             yield pa.RecordBatch.from_arrays([*batch.columns, pairs.decode(batch[ids_col])], [*batch.schema.names, bytes_col])
 
     return encoded.drop(bytes_col).mapInArrow(run, schema.add(bytes_col, "binary"))
