@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from trailspark.plans import analytics, jobs, points, quality, reports
+from trailspark.plans import analytics, efforts, jobs, points, quality, reports
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,7 @@ def test_best_efforts(spark, small_root, point_frame):
         [(a, t, d, s, b) for (a, t, d), (s, b) in best.items()],
         columns=["athlete", "activity_type", "distance_km", "best_seconds", "block_id"],
     )
-    assert_same_rows(reports.best_efforts(spark, small_root).toPandas(), expected)
+    assert_same_rows(efforts.best_efforts(spark, small_root).toPandas(), expected)
 
 
 def _block_ends(spark, root):

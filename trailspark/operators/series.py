@@ -69,6 +69,31 @@ def previous_in_series(
     return joined.withColumn(name, F.coalesce(F.col("_lag"), F.col("_carry"))).drop("_lag", "_carry")
 
 
+def next_in_series(
+    df: DataFrame,
+    fields: Sequence[str],
+    name: str,
+    keys: Sequence[str] = SERIES_KEYS,
+    order: Sequence[str] = SERIES_ORDER,
+) -> DataFrame:
+    """Add struct column ``name`` holding ``fields`` of the following row; the last row of a series gets NULL.
+
+    The last row of a bucket takes the first row of the nearest later non-empty bucket.
+    """
+    part = [*keys, BUCKET]
+    first_of_bucket = df.groupBy(*part).agg(
+        F.min(F.struct(F.struct(*order).alias("k"), F.struct(*fields).alias("v"))).alias("_first")
+    )
+    bucket_before = F.lag(BUCKET).over(Window.partitionBy(*keys).orderBy(BUCKET))
+    carry = (
+        first_of_bucket.select(*keys, bucket_before.alias(BUCKET), F.col("_first.v").alias("_carry"))
+        .where(F.col(BUCKET).isNotNull())
+    )
+    ahead = df.withColumn("_lead", F.lead(F.struct(*fields)).over(bucket_window(keys, order)))
+    joined = ahead.join(carry, on=part, how="left")
+    return joined.withColumn(name, F.coalesce(F.col("_lead"), F.col("_carry"))).drop("_lead", "_carry")
+
+
 def segmented_running_totals(
     df: DataFrame,
     flag: str,

@@ -152,6 +152,13 @@ def enriched_feed(spark: SparkSession, root: str, params: Params | None = None)
     return enrich(loaded_feed(spark, root, params), params)
 
 
+def enriched_outings(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched points of the feed and of club outings, taken as one table."""
+    params = params_for(spark, root)
+    feed = tables.track_points(spark, root).unionAll(tables.club_points(spark, root))
+    return enrich(load_points(flatten_feed(feed), params.types.default_types), params)
+
+
 # ------------------------------------------------------ queries (spark, root)
 
 

@@ -25,7 +25,6 @@ MAP_CELLS_PER_DEGREE = 100
 FINE_CELLS_PER_DEGREE = 1000
 # Requested athlete columns of the speed pivots when none are given.
 DEFAULT_PIVOT_ATHLETES = ("ridgeline_73",)
-BEST_EFFORT_KM = (1, 5, 10)
 SWEEP_MINUTES = (5, 10, 15, 30)
 
 
@@ -202,37 +201,6 @@ def heart_rate_bands(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def best_efforts(spark: SparkSession, root: str, distances_km: Sequence[int] = BEST_EFFORT_KM) -> DataFrame:
-    """Fastest time to cover each distance inside one block, per athlete and type.
-
-    For each point j the best effort ending there starts at the last point i
-    with running distance at most cum(j) - D; a RANGE frame on the running
-    distance finds max elapsed(i) without pairing rows.
-    """
-    pts = point_table(spark, root).select(
-        "athlete", "activity_type", "block_id", "c_cumlative_distance_km", "c_elapsed_seconds"
-    )
-    by_km = Window.partitionBy("block_id").orderBy("c_cumlative_distance_km")
-    starts = {
-        f"_start{d}": F.max("c_elapsed_seconds").over(by_km.rangeBetween(Window.unboundedPreceding, -int(d)))
-        for d in distances_km
-    }
-    with_starts = pts.withColumns(starts)
-    efforts = [
-        F.struct(F.lit(int(d)).alias("distance_km"), (F.col("c_elapsed_seconds") - F.col(f"_start{d}")).alias("secs"))
-        for d in distances_km
-    ]
-    per_point = with_starts.select("athlete", "activity_type", "block_id", F.explode(F.array(*efforts)).alias("e"))
-    per_point = per_point.where(F.col("e.secs").isNotNull())
-    best = per_point.groupBy("athlete", "activity_type", F.col("e.distance_km").alias("distance_km")).agg(
-        F.min(F.struct(F.col("e.secs").alias("s"), F.col("block_id").alias("b"))).alias("m")
-    )
-    return best.select(
-        "athlete", "activity_type", F.col("distance_km").cast("int"),
-        F.col("m.s").cast("bigint").alias("best_seconds"), F.col("m.b").alias("block_id"),
-    )
-
-
 def pause_threshold_sweep(spark: SparkSession, root: str, minutes: Sequence[int] = SWEEP_MINUTES) -> DataFrame:
     """Blocks per athlete and type for several pause thresholds.
 

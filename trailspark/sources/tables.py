@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 TRACK_POINTS = "track_points"
 GPX_FILES = "gpx_files"
 ACTIVITY_TYPES = "activity_types"
+CLUB_POINTS = "club_points"
+SEGMENTS = "segments"
 
 # Schema of the decoded point feed as delivered by the upload pipeline.
 TRACK_POINTS_DDL = (
@@ -26,7 +28,16 @@ def table_path(root: str, name: str) -> str:
 # Schema of the activity type reference table.
 ACTIVITY_TYPES_DDL = "activity_type string, loaded_by_default boolean, rest_speed_kmh double"
 
-KNOWN_SCHEMAS = {TRACK_POINTS: TRACK_POINTS_DDL, GPX_FILES: GPX_FILES_DDL, ACTIVITY_TYPES: ACTIVITY_TYPES_DDL}
+# Schema of the named stretches that efforts are timed on.
+SEGMENTS_DDL = "segment string, checkpoints array<struct<lat:double,lon:double>>"
+
+KNOWN_SCHEMAS = {
+    TRACK_POINTS: TRACK_POINTS_DDL,
+    CLUB_POINTS: TRACK_POINTS_DDL,
+    GPX_FILES: GPX_FILES_DDL,
+    ACTIVITY_TYPES: ACTIVITY_TYPES_DDL,
+    SEGMENTS: SEGMENTS_DDL,
+}
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -47,3 +58,11 @@ def gpx_files(spark: SparkSession, root: str) -> DataFrame:
 
 def activity_types(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, ACTIVITY_TYPES)
+
+
+def club_points(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, CLUB_POINTS)
+
+
+def segments(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, SEGMENTS)
