@@ -7,10 +7,13 @@ symbols (letters by case, white space, digits, punctuation and classes of other
 UTF-8 bytes).
 
 All words and pairs of all trusted documents are counted, so the tables of
-counts grow with the corpus and stay distributed.  A text's log probability is
-the sum, over its words and pairs, of how often each occurs times a value that
-depends on it alone.  So each text sends its distinct words and pairs to a join
-with the model, and the products are summed.
+counts grow with the corpus and stay distributed.  As usual in n-gram models, pairs
+that only one text holds are left out again, and their share goes to the words alone.
+
+A text's log probability is the sum, over its words and pairs, of how often each
+occurs times a value that depends on it alone.  A bounded number of values, those
+of the words and pairs in most texts, is sent to every task.  For the others each
+text asks a join with the model, and the products are summed.
 
 Trusted documents are scored as if they had not been counted: their own words and
 pairs are taken off the counts.  Each language's threshold is chosen on these
@@ -37,7 +40,11 @@ DISCOUNT = 0.75
 # Shares of clean documents that a threshold may keep.
 QUANTILES = (0.97, 0.98, 0.985, 0.99, 0.995)
 COUNTED_BYTES = 8 << 20
-BROADCAST_ROWS = 5_000_000
+# Bytes of small tables that are sent to every task; larger ones are joined by a shuffle.
+SENT_BYTES = 64 << 20
+# Words and pairs whose values every task gets, 29 bytes each.
+COMMON_KEYS = 3_000_000
+FILTER_BITS = 1 << 28
 
 
 def _symbol_table() -> np.ndarray:
@@ -129,14 +136,18 @@ def kneser_ney(gram: np.ndarray, n: np.ndarray) -> np.ndarray:
         n1, n2, n3, n4 = (max(1.0, float((c == k).sum())) for k in (1, 2, 3, 4))
         y = n1 / (n1 + 2 * n2)
         discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.05, [1, 0.95, 1.9, 2.9]).astype(np.float32)
-        discount = discounts[np.minimum(c, 3).astype(np.int8)] * (c > 0)
-        c, discount = c.reshape(-1, SYMBOLS), discount.reshape(-1, SYMBOLS)
-        total = c.sum(axis=1, keepdims=True)
-        seen = np.maximum(total, 1)
-        rest = np.where(total > 0, discount.sum(axis=1, keepdims=True) / seen, 1).astype(np.float32)
-        lower = np.tile(p.reshape(-1, SYMBOLS), (len(c) // max(1, len(p) // SYMBOLS), 1)) if len(p) > 1 else p
-        p = ((c - discount) / seen + rest * lower).reshape(-1).astype(np.float32)
-    return np.log(p)
+        higher = np.empty_like(c)
+        # All contexts that begin with one symbol share the probabilities of the level below.
+        for start in range(0, len(c), max(SYMBOLS, len(p))):
+            part = slice(start, start + max(SYMBOLS, len(p)))
+            seen = c[part].reshape(-1, SYMBOLS)
+            discount = discounts[np.minimum(seen, 3).astype(np.int8)] * (seen > 0)
+            total = seen.sum(axis=1, keepdims=True)
+            rest = np.where(total > 0, discount.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1).astype(np.float32)
+            lower = p.reshape(-1, SYMBOLS) if len(p) > 1 else p
+            higher[part] = ((seen - discount) / np.maximum(total, 1) + rest * lower).reshape(-1)
+        p = higher
+    return np.log(p, out=p)
 
 
 class _Slice:
@@ -160,8 +171,17 @@ def _pair(word: np.ndarray, following: np.ndarray) -> np.ndarray:
     return word ^ (following << np.uint64(1) | following >> np.uint64(63))
 
 
-def count_pairs(docs: DataFrame, spelling: Broadcast) -> DataFrame:
-    """How often each word follows another in all texts: ``word``, ``next``, ``pair``, ``n``, and ``spelled`` of the next word."""
+def _per_text(s: _Slice, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each distinct key of each text, and how often it occurs there."""
+    _, first, n = np.unique(mix(keys + s.text.astype(np.uint64) * _TEXT_END), return_index=True, return_counts=True)
+    return first, n
+
+
+def count_words(docs: DataFrame, spelling: Broadcast) -> DataFrame:
+    """How often each word occurs in all texts (``next`` is null) and each pair of words: ``word``, ``next``, ``n``, ``texts`` that hold it.
+
+    ``spelled`` is the log probability of a word's spelling.  Pairs that only one text holds are left out.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", COUNTED_BYTES):
@@ -169,46 +189,74 @@ def count_pairs(docs: DataFrame, spelling: Broadcast) -> DataFrame:
             if not len(batch):
                 continue
             s = _Slice(batch["text"], spelling.value)
-            pair, first, n = np.unique(_pair(s.word, s.next), return_index=True, return_counts=True)
-            spelled = np.empty(len(s.word))
-            spelled[:-1] = s.spelled[1:]
-            ends = s.next == _TEXT_END
-            spelled[ends] = s.spelled[0]
-            columns = [s.word[first].view(np.int64), s.next[first].view(np.int64), pair.view(np.int64), n, spelled[first]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "next", "pair", "n", "spelled"])
+            for keys, paired in ((s.word, False), (_pair(s.word, s.next), True)):
+                _, first, n = np.unique(keys, return_index=True, return_counts=True)
+                texts = np.unique(keys[_per_text(s, keys)[0]], return_counts=True)[1]
+                following = pa.array(s.next[first].view(np.int64)) if paired else pa.nulls(len(n), pa.int64())
+                spelled = pa.nulls(len(n), pa.float64()) if paired else pa.array(s.spelled[first])
+                columns = [pa.array(s.word[first].view(np.int64)), following, pa.array(n), pa.array(texts), spelled]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "next", "n", "texts", "spelled"])
 
-    found = docs.select("text").mapInArrow(run, "word bigint, next bigint, pair bigint, n bigint, spelled double")
-    return found.groupBy("word", "next", "pair").agg(F.sum("n").alias("n"), F.min("spelled").alias("spelled"))
+    found = docs.select("text").mapInArrow(run, "word bigint, next bigint, n bigint, texts bigint, spelled double")
+    counted = found.groupBy("word", "next").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"), F.min("spelled").alias("spelled"))
+    return counted.where("next is null or texts > 1")
 
 
-def word_model(pairs: DataFrame) -> tuple[DataFrame, float]:
+def word_model(counts: DataFrame) -> tuple[DataFrame, float]:
     """What is known of each word and pair, and what every word adds to a text's log probability.
 
     A known ``key`` adds ``log(1 + (kinds - DISCOUNT) * weight) + rest``.  The first part is the gain
     of a pair over its second word alone, or of a word over its spelling; ``rest`` is the share that
-    a word's followers leave to words not seen after it.  ``seen`` is how often the key was counted.
+    a word's known pairs leave to other words after it.  ``seen`` is how often the key was counted,
+    ``texts`` how many hold it, and ``spare`` whether it would still be known with one text less.
     """
-    followed = pairs.groupBy("word").agg(F.count("*").alias("followers"), F.sum("n").alias("seen"))
-    words = written(
-        pairs.groupBy(F.col("next").alias("word")).agg(F.count("*").alias("leaders"), F.min("spelled").alias("spelled")).join(followed, "word"), "words"
-    )
-    kinds, total = words.agg(F.count("*"), F.sum("leaders")).first()
+    pairs = counts.where("next is not null")
+    after = pairs.groupBy("word").agg(F.count("*").alias("followers"), F.sum("n").alias("followed"))
+    words = counts.where("next is null").join(after, "word", "left").na.fill(0, ["followers", "followed"])
+    words = written(words.withColumn("left_over", F.col("n") - F.col("followed") + DISCOUNT * F.col("followers")).drop("next"), "words")
+    kinds, total = words.agg(F.count("*"), F.sum("texts")).first()
     unseen = DISCOUNT * kinds / total
     weight = 1 / (DISCOUNT * kinds * F.exp("spelled"))
-    gain = F.log1p((F.col("leaders") - DISCOUNT) * weight)
-    rest = F.log(DISCOUNT * F.col("followers") / F.col("seen"))
+    gain = F.log1p((F.col("texts") - DISCOUNT) * weight)
+    rest = F.log(F.col("left_over") / F.col("n"))
     alone = words.select(F.col("word").alias("next"), (F.col("spelled") + gain + float(np.log(unseen))).alias("alone"))
-    joined = pairs.select("word", "next", "pair", "n").join(words.select("word", "followers"), "word").join(alone, "next")
-    model = words.select(F.col("word").alias("key"), F.col("leaders").alias("kinds"), weight.alias("weight"), rest.alias("rest"), "seen").unionAll(
-        joined.select("pair", "n", 1 / (DISCOUNT * F.col("followers") * F.exp("alone")), F.lit(0.0), "n")
-    )
-    return model, float(np.log(unseen))
+    joined = pairs.select("word", "next", "n", "texts").join(words.select("word", "left_over"), "word").join(alone, "next")
+    turned = F.shiftleft("next", 1).bitwiseOR(F.shiftrightunsigned("next", 63))
+    model = words.select(F.col("word").alias("key"), F.col("texts").alias("kinds"), weight.alias("weight"), rest.alias("rest"), F.col("n").alias("seen"), "texts", (F.col("texts") > 1).alias("spare"))
+    of_pairs = joined.select(F.col("word").bitwiseXOR(turned), "n", 1 / (F.col("left_over") * F.exp("alone")), F.lit(0.0), "n", "texts", F.col("texts") > 2)
+    return written(model.unionAll(of_pairs), "model"), float(np.log(unseen))
+
+
+def _common(model: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray, DataFrame]:
+    """Values of the keys in most texts, a filter of fixed size that the other keys pass, and these keys."""
+    # Sizes double, so there are few of them.
+    size = F.floor(F.log2("texts")).cast("int")
+    sizes = sorted(((r["size"], r["n"]) for r in model.groupBy(size.alias("size")).agg(F.count("*").alias("n")).collect()), reverse=True)
+    least, total = 64, 0
+    for at, n in sizes:
+        if total + n > COMMON_KEYS:
+            break
+        least, total = at, total + n
+    common = model.where(size >= least).select("key", *(F.col(c).cast("float") for c in ("kinds", "rest", "seen")), "weight", "spare").toArrow()
+    keys = common["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    values = {"key": keys[order]} | {c: common[c].to_numpy()[order] for c in ("kinds", "rest", "seen", "weight", "spare")}
+    others = model.where(size < least)
+    bit = F.pmod("key", F.lit(FILTER_BITS)) + 1
+    parts = others.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow()
+    passing = np.zeros(FILTER_BITS // 8 if len(parts) else 0, np.uint8)
+    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist(), strict=True):
+        passing[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return values, passing, others
 
 
 def perplexities(docs: DataFrame, spelling: Broadcast, model: DataFrame, unseen: float) -> DataFrame:
     """``text_key`` and ``perplexity`` per byte of the texts of ``docs`` (text_key, text, trusted) that are not empty."""
+    values, passing, others = _common(model)
+    sent = docs.sparkSession.sparkContext.broadcast((values, passing))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, passing = sent.value
         for batch in text_slices(batches, "text"):
             batch = batch.filter(pc.greater(pc.binary_length(batch["text"]), 0))
             if not len(batch):
@@ -216,17 +264,31 @@ def perplexities(docs: DataFrame, spelling: Broadcast, model: DataFrame, unseen:
             s = _Slice(batch["text"], spelling.value)
             base = np.bincount(s.text, s.spelled + unseen)
             size = np.bincount(s.text, s.size).astype(np.int64)
-            yield _rows(batch, np.arange(len(batch)), None, None, base, size)
+            trusted = batch["trusted"].to_numpy(zero_copy_only=False)
             for keys in (s.word, _pair(s.word, s.next)):
-                _, first, n = np.unique(mix(keys + s.text.astype(np.uint64) * _TEXT_END), return_index=True, return_counts=True)
-                yield _rows(batch, s.text[first], keys[first], n, None, None)
+                first, n = _per_text(s, keys)
+                key, text = keys[first], s.text[first]
+                at = np.minimum(np.searchsorted(common["key"], key), len(common["key"]) - 1)
+                found = common["key"][at] == key if len(common["key"]) else np.zeros(len(key), bool)
+                if len(passing):
+                    bit = key & np.uint64(FILTER_BITS - 1)
+                    asked = ~found & (passing[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                    yield _rows(batch, text[asked], key[asked], n[asked], None, None)
+                at, n, text = at[found], n[found], text[found]
+                own = np.where(trusted[text], n, 0)
+                seen = common["seen"][at]
+                kinds = np.maximum(0, common["kinds"][at] * (1 - own / seen) - DISCOUNT)
+                base += np.bincount(text, np.where((own == 0) | common["spare"][at], n * (np.log1p(kinds * common["weight"][at]) + common["rest"][at]), 0), len(batch))
+            yield _rows(batch, np.arange(len(batch)), None, None, base, size)
 
     asked = docs.select("text_key", "text", "trusted").mapInArrow(run, "text_key bigint, trusted boolean, key bigint, n int, base double, size bigint")
     own = F.when(F.col("trusted"), F.col("n")).otherwise(0)
     kinds = F.col("kinds") * (1 - own / F.col("seen"))
-    known = F.when(F.col("seen") > own, F.col("n") * (F.log1p(F.greatest(F.lit(0.0), kinds - DISCOUNT) * F.col("weight")) + F.col("rest")))
+    known = F.when((own == 0) | F.col("spare"), F.col("n") * (F.log1p(F.greatest(F.lit(0.0), kinds - DISCOUNT) * F.col("weight")) + F.col("rest")))
     total = F.sum(F.coalesce("base", known, F.lit(0.0)))
-    return asked.join(model, "key", "left").groupBy("text_key").agg(F.exp(-total / F.sum("size")).alias("perplexity"))
+    # A row that asks for no key of the model goes by its text's, so these rows spread over all tasks.
+    spread = asked.withColumn("key", F.coalesce("key", "text_key"))
+    return spread.join(others.drop("texts"), "key", "left").groupBy("text_key").agg(F.exp(-total / F.sum("size")).alias("perplexity"))
 
 
 def _rows(batch: pa.RecordBatch, text: np.ndarray, key, n, base, size) -> pa.RecordBatch:
@@ -240,7 +302,8 @@ def _rows(batch: pa.RecordBatch, text: np.ndarray, key, n, base, size) -> pa.Rec
 
 
 def _small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    """``table`` of two narrow columns, sent to every task unless that takes too many bytes."""
+    return F.broadcast(table) if 24 * table.count() <= SENT_BYTES else table
 
 
 def thresholds(labelled: DataFrame) -> DataFrame:
@@ -278,7 +341,7 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if not len(counts):
         return docs.withColumns({"perplexity": F.lit(None).cast("double"), "threshold": F.lit(None).cast("double"), "kept": F.lit(True)})
     spelling = docs.sparkSession.sparkContext.broadcast(kneser_ney(counts["gram"].to_numpy(), counts["n"].to_numpy()).astype(np.float16))
-    model, unseen = word_model(written(count_pairs(marked.where("trusted"), spelling), "pairs"))
+    model, unseen = word_model(written(count_words(marked.where("trusted"), spelling), "counts"))
     scores = _small(written(perplexities(marked, spelling, model, unseen), "perplexities"))
     limits = written(thresholds(docs.select("doc_id", "lang", key).join(marks, "doc_id").join(scores, "text_key")), "thresholds")
     common = limits.where("scope is null").first()
