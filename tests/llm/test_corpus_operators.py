@@ -306,3 +306,12 @@ def test_pipeline_keeps_one_copy_of_clean_documents(spark, tmp_path):
     for i, text in docs.items():
         copies[hashlib.sha256((text or "").encode()).digest()].add(i)
     assert all(len(c & ids) <= 1 for c in copies.values())
+
+
+@pytest.mark.parametrize("size", [4, 30, 300, 1000, 3000])
+def test_unrelated_sets_share_no_sketch_part(size):
+    rng = np.random.default_rng(size)
+    sets = [np.unique(rng.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2)) for _ in range(60)]
+    keys, owners = near._parts(np.concatenate(sets), np.arange(61) * size, (80, 100))
+    shared = np.unique(np.unique(np.stack([keys, owners.astype(np.uint64)], 1), axis=0)[:, 0], return_counts=True)[1]
+    assert shared.max() <= 3

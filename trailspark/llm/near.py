@@ -68,16 +68,29 @@ def _bands(longest: int, similarity: tuple[int, int]) -> tuple[np.ndarray, np.nd
     return sizes, (whole - part) * 2 * sizes // (whole + part)
 
 
+def _spare(tops: np.ndarray, differing: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
+    """How many sketch parts more than needed each band has: as many as hardly any of its sets leaves blank."""
+    part, whole = similarity
+    smallest = (np.concatenate([[0], tops[:-1]]) + 1) * part / whole
+    spare = np.full(len(tops), 2)
+    for _ in range(20):
+        pieces = differing + 1 + spare
+        blank = pieces * np.exp(-smallest / pieces)
+        spare = np.clip(np.ceil(blank + 3 * np.sqrt(blank)).astype(np.int64), spare, differing + 2)
+    return spare
+
+
 def _parts(shingles: np.ndarray, bounds: np.ndarray, similarity: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the sketch parts, for the band of each set and the next ones in which a similar larger set may lie, and their owners.
 
-    Blank parts are common and would join sets that share nothing.  There are a few parts more than
+    Blank parts are common and would join sets that share nothing.  There are more parts than
     needed, so similar sets also agree on one that isn't blank unless both have more blank ones
     than that; only such sets hand out their blank parts.
     """
     part, whole = similarity
     n = np.diff(bounds)
     tops, differing = _bands(int(n.max(initial=1)), similarity)
+    extra = _spare(tops, differing, similarity)
     own = np.searchsorted(tops, n)
     last = np.searchsorted(tops, n * whole // part)
     keys, owners = [], []
@@ -86,7 +99,7 @@ def _parts(shingles: np.ndarray, bounds: np.ndarray, similarity: tuple[int, int]
     for step in range(int((last - own)[n > 0].max(initial=-1)) + 1):
         chosen = np.flatnonzero((n > 0) & (own + step <= last))
         band = own[chosen] + step
-        spare = 2 + differing[band] // 50
+        spare = extra[band]
         pieces = differing[band] + 1 + spare
         # Shingles are sorted, so those of one part stand together.
         row = np.repeat(np.arange(len(chosen)), n[chosen])
