@@ -28,7 +28,7 @@ from trailspark.llm.text import SpanHasher, text_slices, utf8
 # How these vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 2_000_000
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 5_000
 LONG_WORD = 200
 
 # ``letters``: word, place, token.  ``after`` is the place of the next token and ``following`` that token.

@@ -39,11 +39,11 @@ ORDER = 4
 DISCOUNT = 0.75
 # Shares of clean documents that a threshold may keep.
 QUANTILES = (0.97, 0.98, 0.985, 0.99, 0.995)
-COUNTED_BYTES = 8 << 20
+COUNTED_BYTES = 4 << 20
 # Bytes of small tables that are sent to every task; larger ones are joined by a shuffle.
 SENT_BYTES = 64 << 20
 # Words and pairs whose values every task gets, 29 bytes each.
-COMMON_KEYS = 3_000_000
+COMMON_KEYS = 2_000_000
 FILTER_BITS = 1 << 28
 
 

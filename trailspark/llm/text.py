@@ -62,7 +62,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
         table = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
         table[0] = 1
         table = np.multiply.accumulate(table)
-        if n <= 4 * SLICE_BYTES:
+        if n <= 2 * SLICE_BYTES + 1:
             _powers[base] = table
     return table[:n]
 
