@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailspark.operators.components import connected_components
-from trailspark.llm.shared import written
+from trailspark.llm.shared import key_filter, passes, written
 from trailspark.llm.text import mix, text_slices, utf8, word_hashes
 
 PIVOTS = 2
@@ -174,7 +174,15 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity: tuple
 
     # A part that one document alone has joins nothing; most are of that kind.
     repeated = _per_text(docs, "part bigint, doc_id bigint", parts).groupBy(F.col("part")).agg(F.count("*").alias("k")).where("k > 1").select("part")
-    shared = _per_text(docs, "part bigint, doc_id bigint", parts).join(repeated, "part", "left_semi")
+    repeated = written(repeated, "repeated-parts")
+    passing = docs.sparkSession.sparkContext.broadcast(key_filter(repeated))
+
+    def repeated_parts(ids: pa.Array, texts: pa.Array) -> dict:
+        found = parts(ids, texts)
+        chosen = pa.array(passes(passing.value, found["part"].to_numpy().view(np.uint64)))
+        return {name: column.filter(chosen) for name, column in found.items()}
+
+    shared = _per_text(docs, "part bigint, doc_id bigint", repeated_parts).join(repeated, "part", "left_semi")
     shared = written(shared.join(known.where("doc_id = first"), "doc_id").select("part", "doc_id", "n"), "shared-parts")
     several = shared.groupBy("part").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     shared = written(shared.join(several, "part", "left_semi"), "shared-parts")

@@ -31,7 +31,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailspark.llm.shared import written
+from trailspark.llm.shared import key_filter, passes, written
 from trailspark.llm.text import SpanHasher, mix, text_slices, utf8
 
 SYMBOLS = 64
@@ -43,8 +43,7 @@ COUNTED_BYTES = 4 << 20
 # Bytes of small tables that are sent to every task; larger ones are joined by a shuffle.
 SENT_BYTES = 64 << 20
 # Words and pairs whose values every task gets, 29 bytes each.
-COMMON_KEYS = 2_000_000
-FILTER_BITS = 1 << 28
+COMMON_KEYS = 1_500_000
 
 
 def _symbol_table() -> np.ndarray:
@@ -242,12 +241,7 @@ def _common(model: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray, DataFr
     order = np.argsort(keys)
     values = {"key": keys[order]} | {c: common[c].to_numpy()[order] for c in ("kinds", "rest", "seen", "weight", "spare")}
     others = model.where(size < least)
-    bit = F.pmod("key", F.lit(FILTER_BITS)) + 1
-    parts = others.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow()
-    passing = np.zeros(FILTER_BITS // 8 if len(parts) else 0, np.uint8)
-    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist(), strict=True):
-        passing[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return values, passing, others
+    return values, key_filter(others.select("key")), others
 
 
 def perplexities(docs: DataFrame, spelling: Broadcast, model: DataFrame, unseen: float) -> DataFrame:
@@ -271,8 +265,7 @@ def perplexities(docs: DataFrame, spelling: Broadcast, model: DataFrame, unseen:
                 at = np.minimum(np.searchsorted(common["key"], key), len(common["key"]) - 1)
                 found = common["key"][at] == key if len(common["key"]) else np.zeros(len(key), bool)
                 if len(passing):
-                    bit = key & np.uint64(FILTER_BITS - 1)
-                    asked = ~found & (passing[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                    asked = ~found & passes(passing, key)
                     yield _rows(batch, text[asked], key[asked], n[asked], None, None)
                 at, n, text = at[found], n[found], text[found]
                 own = np.where(trusted[text], n, 0)

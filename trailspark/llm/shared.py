@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from trailspark.storage import fresh_dir
@@ -18,3 +20,28 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 def with_fields(schema: StructType, **types: str) -> StructType:
     """``schema`` with further fields of the named types."""
     return StructType([*schema.fields, *(StructField(name, DataType.fromDDL(kind)) for name, kind in types.items())])
+
+
+# Bits of a key filter: 32 MB, whatever the number of keys.
+FILTER_BITS = 1 << 28
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A filter of fixed size that all keys of a one-column table of 64-bit integers pass, and few others.
+
+    The more keys there are, the more others pass, so it can only spare work.  It is empty without keys.
+    """
+    bit = F.pmod(keys.columns[0], F.lit(FILTER_BITS)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow()
+    passing = np.zeros(FILTER_BITS // 8 if len(parts) else 0, np.uint8)
+    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist(), strict=True):
+        passing[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return passing
+
+
+def passes(passing: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of ``keys`` (unsigned) pass the filter."""
+    if not len(passing):
+        return np.zeros(len(keys), bool)
+    bit = keys & np.uint64(FILTER_BITS - 1)
+    return (passing[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
