@@ -154,3 +154,15 @@ def test_clean_feed_has_an_empty_quarantine(spark, small_root, tmp_path):
     clean.write.parquet(f"{tmp_path}/track_points.parquet")
     spark.read.parquet(f"{small_root}/activity_types.parquet").write.parquet(f"{tmp_path}/activity_types.parquet")
     assert quality.quarantine_bad_points(spark, str(tmp_path)).count() == 0
+
+
+def test_comments_hold_no_points_and_split_text_stays_whole(spark):
+    doc = HEAD + "".join([
+        "<!-- ", pt(50, 1, inner="<gpxtpx:hr>90</gpxtpx:hr>"), " -->",
+        pt(60, 1, inner="lost<gpxtpx:hr>91</gpxtpx:hr>fix"),
+        pt(61, 1, inner=" a &amp; b <gpxtpx:hr>92</gpxtpx:hr>\n<gpxtpx:cad/> "),
+        pt(62, 1, inner="\n<gpxtpx:hr>93</gpxtpx:hr>\n"),
+        "<!-- cut off ", pt(63, 1),
+    ])
+    points = gpx.scan_points(objects(spark, {"gpx/ann/1-Ride.gpx": doc})).orderBy("lat").collect()
+    assert [(p.lat, p.hr, p.stray_text) for p in points] == [(60.0, 91, "lostfix"), (61.0, 92, "a & b"), (62.0, 93, None)]
