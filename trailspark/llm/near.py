@@ -172,8 +172,13 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity: tuple
     equal = heads.where("n > 0").groupBy("n", "same").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     known = written(heads.join(equal, ["n", "same"], "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")), "equal-sets")
 
+    # Equal sets have equal parts, so one of each is enough.
+    one = known.where("doc_id = first").select("doc_id")
+    if one.count() <= BROADCAST_IDS:
+        one = F.broadcast(one)
+    different = docs.select("doc_id", "text").join(one, "doc_id", "left_semi")
     # A part that one document alone has joins nothing; most are of that kind.
-    repeated = _per_text(docs, "part bigint, doc_id bigint", parts).groupBy(F.col("part")).agg(F.count("*").alias("k")).where("k > 1").select("part")
+    repeated = _per_text(different, "part bigint, doc_id bigint", parts).groupBy(F.col("part")).agg(F.count("*").alias("k")).where("k > 1").select("part")
     repeated = written(repeated, "repeated-parts")
     passing = docs.sparkSession.sparkContext.broadcast(key_filter(repeated))
 
@@ -182,7 +187,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity: tuple
         chosen = pa.array(passes(passing.value, found["part"].to_numpy().view(np.uint64)))
         return {name: column.filter(chosen) for name, column in found.items()}
 
-    shared = _per_text(docs, "part bigint, doc_id bigint", repeated_parts).join(repeated, "part", "left_semi")
+    shared = _per_text(different, "part bigint, doc_id bigint", repeated_parts).join(repeated, "part", "left_semi")
     shared = written(shared.join(known.where("doc_id = first"), "doc_id").select("part", "doc_id", "n"), "shared-parts")
     several = shared.groupBy("part").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     shared = written(shared.join(several, "part", "left_semi"), "shared-parts")

@@ -33,7 +33,7 @@ _SPACE_RUN = r" [\s\x{0B}\x{85}\p{Z}]|[\s\x{0B}\x{85}\p{Z}] "
 END_OF_TEXT = "<|endoftext|>"
 END_ID = 0
 POOL = 256
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 class ByteBpe:
@@ -216,7 +216,7 @@ def pack(
             return pa.RecordBatch.from_arrays([pa.array(c, k or key_kind) for c, k in zip(columns, kinds, strict=True)], names)
 
         key_kind = None
-        for batch in text_slices(batches, "text", 4 << 20):
+        for batch in text_slices(batches, "text", 2 << 20):
             key_kind = batch["key"].type
             ids, bounds = bpe.encode(batch["text"])
             prompts, prompt_bounds = bpe.encode(batch["prompt"])
