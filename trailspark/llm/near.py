@@ -31,7 +31,7 @@ from trailspark.llm.text import mix, text_slices, utf8, word_hashes
 
 PIVOTS = 2
 SKETCH_BITS = 512
-WIDE_BITS = 8192
+WIDE_BITS = 2048
 BROADCAST_IDS = 4_000_000
 OTHER = {"part": "part", "doc_id": "b", "n": "m", "group": "other"}
 
