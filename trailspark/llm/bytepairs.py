@@ -28,7 +28,8 @@ from trailspark.llm.text import SpanHasher, text_slices, utf8
 # How these vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 2_000_000
-WORDS_AT_ONCE = 5_000
+WORDS_AT_ONCE = 10_000
+SLICE_BYTES = 2 << 20
 LONG_WORD = 200
 
 # ``letters``: word, place, token.  ``after`` is the place of the next token and ``following`` that token.
@@ -224,7 +225,7 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(ranks_file)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             ids, bounds = pairs.encode(batch["text"])
             offsets = pa.py_buffer((4 * bounds).astype(np.int64))
             column = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, offsets, pa.py_buffer(ids.astype("<u4"))])
@@ -241,7 +242,7 @@ def decode(encoded: DataFrame, ranks_file: str, ids_col: str = "token_ids", byte
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(ranks_file)
-        for batch in text_slices(batches, ids_col):
+        for batch in text_slices(batches, ids_col, SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([*batch.columns, pairs.decode(batch[ids_col])], [*batch.schema.names, bytes_col])
 
     return encoded.drop(bytes_col).mapInArrow(run, schema.add(bytes_col, "binary"))
