@@ -118,8 +118,8 @@ def _enrich_collapsed(loaded: DataFrame, params: Params) -> DataFrame:
     ).drop("_copy")
 
 
-def publish_points(enriched: DataFrame) -> DataFrame:
-    """The 15 published point columns, in order, with their historical names."""
+def publish_points(enriched: DataFrame, *further: str) -> DataFrame:
+    """The 15 published point columns, in order, with their historical names, and any ``further`` ones."""
     return enriched.select(
         "athlete",
         "activity_type",
@@ -136,6 +136,7 @@ def publish_points(enriched: DataFrame) -> DataFrame:
         F.col("dt").alias("p_diff_time_seconds"),
         F.col("cum_km").alias("c_cumlative_distance_km"),
         F.col("elapsed_s").alias("c_elapsed_seconds"),
+        *further,
     )
 
 
