@@ -26,6 +26,8 @@ WIDEST = 256
 BATCH = 512
 AUDITED = 32
 RECALL = 0.99
+# Values of one shard's vectors: 64 MB in double precision.
+SHARD_VALUES = 8 << 20
 
 
 class SmallWorld:
@@ -33,6 +35,7 @@ class SmallWorld:
 
     def __init__(self, vectors: np.ndarray) -> None:
         self.vectors = vectors
+        self.noise = np.random.default_rng(0).standard_normal((AUDITED, vectors.shape[1])).astype(np.float32)
         sizes = [len(vectors)]
         while sizes[-1] > BATCH:
             sizes.append(-(-sizes[-1] // 16))
@@ -119,10 +122,25 @@ class SmallWorld:
             order = np.argsort(-own_scores, axis=1, kind="stable")[:, :width]
             ids[active], scores[active], done[active] = (np.take_along_axis(x, order, axis=1) for x in (own, own_scores, own_done))
 
+    def _planted(self, least: float) -> np.ndarray:
+        """Made-up searches that each have a link: some nodes, turned until their product is a little above ``least``."""
+        nodes = self.vectors[:: -(-len(self.vectors) // AUDITED)]
+        aside = self.noise[: len(nodes)]
+        aside = aside - np.einsum("ij,ij->i", aside, nodes)[:, None] * nodes
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-6)
+        product = (1 + 3 * least) / 4
+        return (product * nodes + np.sqrt(1 - product**2) * aside).astype(np.float32)
+
     def within(self, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query, node) with a product of at least ``least``."""
-        step = max(1, len(queries) // AUDITED)
-        audited = (queries[::step] @ self.vectors.T >= least).sum()
+        """Pairs (query, node) with a product of at least ``least``.
+
+        The audit takes some of the queries, which may have no links, and planted ones, which have.
+        """
+        count = len(queries)
+        queries = np.concatenate([queries, self._planted(least)])
+        audit = np.arange(len(queries)) % max(1, count // AUDITED) == 0
+        audit[count:] = True
+        audited = (queries[audit] @ self.vectors.T >= least).sum()
         width, entries = BEAM, self._entries(queries)
         while width <= min(WIDEST, len(self.vectors)):
             ids, scores = self._beam(self.layers[-1], queries, entries, width)
@@ -131,10 +149,10 @@ class SmallWorld:
             # More than a beam of similar vectors: those queries look at the whole shard.
             of_full, node = np.nonzero(queries[full] @ self.vectors.T >= least)
             query, node = np.concatenate([row, full[of_full]]), np.concatenate([ids[row, at], node])
-            if (query % step == 0).sum() >= RECALL * audited:
-                return query, node
+            if audit[query].sum() >= RECALL * audited:
+                return query[query < count], node[query < count]
             width *= 2
-        return np.nonzero(queries @ self.vectors.T >= least)
+        return np.nonzero(queries[:count] @ self.vectors.T >= least)
 
 
 def _forest(pairs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -155,14 +173,14 @@ def _forest(pairs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return kept
 
 
-def similar_vectors(vectors: DataFrame, cosine: float = 0.95, shards: int = 8) -> DataFrame:
+def similar_vectors(vectors: DataFrame, cosine: float = 0.95, shards: int | None = None) -> DataFrame:
     """Per row of ``vectors`` (integer vec_id, embedding): ``n_links``, ``component_id`` and ``kept``.
 
     Two rows link if the cosine of their embeddings is at least ``cosine``; the component is the
     smallest vec_id reachable by links.  Equal embeddings are searched for once and counted as
     often as they occur.  Embeddings that are null, zero, or hold null or non-finite values link
-    with nothing.  All others must have one length.  A task holds one shard's vectors: choose
-    ``shards`` by its memory.  An empty table gives no rows; further columns are ignored.
+    with nothing.  All others must have one length.  A task holds one shard's vectors;
+    by default there are enough shards for 64 MB each, and at least 8.  An empty table gives no rows; further columns are ignored.
     """
     size = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     usable = F.coalesce(size > 0, F.lit(False)) & ~F.isnan(size) & (size < float("inf"))
@@ -170,6 +188,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, shards: int = 8) -
     rows = rows.select("vec_id", "embedding", F.when(F.col("embedding").isNotNull(), F.sha2(F.to_json(F.struct("embedding")), 256)).alias("same"))
     alike = rows.where("same is not null").groupBy("same").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     alike = written(alike, "distinct-vectors")
+    shards = shards or max(8, -(-(alike.agg(F.sum(F.size("embedding"))).first()[0] or 0) // SHARD_VALUES))
     member = alike.select(F.pmod(F.xxhash64("first"), F.lit(shards)).cast("int").alias("shard"), F.lit(0).alias("role"), "first", "copies", "embedding")
     query = alike.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(1).alias("role"), "first", "copies", "embedding")
     dealt = member.union(query).repartition(shards, "shard").sortWithinPartitions("shard", "role", F.xxhash64("first"))
