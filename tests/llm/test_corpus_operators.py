@@ -163,6 +163,25 @@ def test_repeated_lines_go_and_deletions_take_that_back(make, docs, texts, nothi
     assert lines.clean(nothing, lines.build(nothing)).count() == 0
 
 
+def test_large_line_filters_go_to_their_own_lines(docs, texts, monkeypatch):
+    monkeypatch.setattr(lines, "FILTER_BYTES", 0)
+    monkeypatch.setattr(lines, "LINES_PER_GROUP", 7)
+    index = lines.build(docs, shards=3)
+    assert {r["doc_id"]: r["text"] for r in lines.clean(docs, index).collect()} == _without_repeated_lines(texts)
+    assert lines._may_repeat(index).count() < index.references.count()
+
+
+def test_full_line_filters_grow(make):
+    """Made-up lines: an index of one repeated line takes in 400 more."""
+    few = make([(i, "a line that five documents hold, number one") for i in range(5)], "doc_id bigint, text string")
+    text = "\n".join(f"another line that five documents hold, number {k}" for k in range(400))
+    more = make([(i, text) for i in range(5, 10)], "doc_id bigint, text string")
+    grown = lines.insert(lines.build(few, shards=2), more)
+    assert grown.filters.where("slots IS NULL").count() == 0
+    kept = {r["doc_id"]: r["n_lines"] - r["n_dropped"] for r in lines.clean(few.union(more), grown).collect()}
+    assert kept == {i: 1 if i == 4 else 400 if i == 9 else 0 for i in range(10)}
+
+
 def test_repeated_passages_go_byte_by_byte(docs, texts, nothing):
     seen, expected = set(), {}
     for i, text in sorted(texts.items()):
@@ -221,6 +240,19 @@ def test_similar_vectors_miss_few_links(make):
     assert found[11]["component_id"] <= 7
 
 
+def test_beams_widen_for_planted_links():
+    """A graph without most of its edges: searches that have no links of their own don't end the audit."""
+    rng = np.random.default_rng(8)
+    nodes = rng.normal(size=(3000, 24)).astype(np.float32)
+    nodes /= np.linalg.norm(nodes, axis=1, keepdims=True)
+    graph = vectors.SmallWorld(nodes)
+    planted = graph._planted(0.95)
+    assert ((planted @ nodes.T).max(axis=1) >= 0.95).all()
+    graph.layers[-1][:, 1:] = -1
+    searches = np.concatenate([rng.normal(size=(500, 24)).astype(np.float32) * 0.1, nodes[5:6] * 0.99])
+    assert (500, 5) in set(zip(*(x.tolist() for x in graph.within(searches, 0.95)), strict=True))
+
+
 def test_url_rules_and_models(make):
     good = [f"http://news{i}.example.org/story/{i}" for i in range(60)]
     bad = [f"http://x{i}.example.com/de/casino-pills-{i}" for i in range(60)]

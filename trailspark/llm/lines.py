@@ -24,7 +24,10 @@ from trailspark.llm.text import mix, text_slices
 
 BLANKS = b" \t\n\x0b\x0c\r"
 SLOTS = 4
+# Filters of up to this size go to every task; larger ones go to the lines of their own shard.
 FILTER_BYTES = 64 << 20
+LINES_PER_SHARD = 1 << 21
+LINES_PER_GROUP = 1 << 22
 
 
 class CuckooFilter:
@@ -123,7 +126,10 @@ def _count(references: DataFrame) -> DataFrame:
 
 
 def _update_filters(filters: DataFrame | None, counts: DataFrame, changed: DataFrame, shards: int) -> DataFrame:
-    """Filters after ``changed`` lines (hi, added) joined or left the repeated ones, of which ``counts`` has all."""
+    """Filters after ``changed`` lines (hi, added) joined or left the repeated ones, of which ``counts`` has all.
+
+    ``slots`` is null where an earlier filter has no room for the lines that joined.
+    """
     schema = "shard bigint, slots binary"
     shard = F.pmod("hi", F.lit(shards)).alias("shard")
     changed = changed.select(shard, "hi", "added")
@@ -138,23 +144,38 @@ def _update_filters(filters: DataFrame | None, counts: DataFrame, changed: DataF
         hashes = changes["hi"].to_numpy().view(np.uint64)
         added = changes["added"].to_numpy()
         if row["slots"] is None:
-            full = CuckooFilter.sized(2 * row["n"])
+            room = 2 * row["n"]
+            while not (kept := CuckooFilter.sized(room)).add(hashes[added]):
+                room *= 2
         else:
-            full = CuckooFilter(np.frombuffer(row["slots"], np.uint16).reshape(-1, SLOTS).copy())
-            full.remove(hashes[~added])
-        if not full.add(hashes[added]):
-            raise ValueError("a shard of the line index is full: build the index anew with more shards")
-        return pa.table({"shard": pa.array([row["shard"]], pa.int64()), "slots": pa.array([full.slots.tobytes()], pa.binary())})
+            kept = CuckooFilter(np.frombuffer(row["slots"], np.uint16).reshape(-1, SLOTS).copy())
+            kept.remove(hashes[~added])
+            if not kept.add(hashes[added]):
+                kept = None
+        slots = None if kept is None else kept.slots.tobytes()
+        return pa.table({"shard": pa.array([row["shard"]], pa.int64()), "slots": pa.array([slots], pa.binary())})
 
     return sizes.groupBy("shard").cogroup(changed.groupBy("shard")).applyInArrow(run, schema)
 
 
-def build(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, shards: int = 64) -> LineIndex:
-    """Index of all lines of ``docs`` (doc_id, text); choose ``shards`` so that one holds a few million repeated lines at most."""
+def _filters(filters: DataFrame | None, counts: DataFrame, changed: DataFrame, shards: int) -> DataFrame:
+    """Stored filters after a change; those without room are built anew, larger, from the exact counts."""
+    updated = written(_update_filters(filters, counts, changed, shards), "line-filters")
+    full = updated.where("slots IS NULL").select("shard")
+    if filters is None or full.isEmpty():
+        return updated
+    keys = counts.join(full, F.pmod("hi", F.lit(shards)) == F.col("shard"), "left_semi")
+    anew = _update_filters(None, keys, keys.withColumn("added", F.lit(True)), shards)
+    return updated.where("slots IS NOT NULL").union(written(anew, "line-filters"))
+
+
+def build(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, shards: int | None = None) -> LineIndex:
+    """Index of all lines of ``docs`` (doc_id, text); by default there are enough shards for about 2 million repeated lines each."""
     references = written(line_references(docs, min_chars), "line-references")
     counts = written(_count(references), "line-counts")
     repeated = counts.where(F.col("n_docs") >= min_docs)
-    filters = written(_update_filters(None, repeated, repeated.withColumn("added", F.lit(True)), shards), "line-filters")
+    shards = shards or max(64, repeated.count() // LINES_PER_SHARD)
+    filters = _filters(None, repeated, repeated.withColumn("added", F.lit(True)), shards)
     return LineIndex(references, counts, filters, min_docs, min_chars, shards)
 
 
@@ -163,7 +184,7 @@ def _changed(index: LineIndex, references: DataFrame, counts: DataFrame) -> Line
     before, after = index.counts.where(repeated).select("hi", "lo"), counts.where(repeated)
     joined = after.select("hi", "lo").join(before, ["hi", "lo"], "left_anti").withColumn("added", F.lit(True))
     left = before.join(after, ["hi", "lo"], "left_anti").withColumn("added", F.lit(False))
-    filters = written(_update_filters(index.filters, after, joined.union(left), index.shards), "line-filters")
+    filters = _filters(index.filters, after, joined.union(left), index.shards)
     return LineIndex(references, counts, filters, index.min_docs, index.min_chars, index.shards)
 
 
@@ -184,11 +205,31 @@ def delete(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     return _changed(index, references, written(counts, "line-counts"))
 
 
+def _filtered_by_shard(index: LineIndex) -> DataFrame:
+    """References that pass their shard's filter, each shard's lines in groups of bounded size with a copy of the filter."""
+    shard = F.pmod("hi", F.lit(index.shards)).alias("shard")
+    groups = index.counts.groupBy(shard).agg(F.ceil(F.sum("n_docs") / LINES_PER_GROUP).alias("groups"))
+    groups = written(groups, "line-groups")
+    copies = index.filters.join(groups, "shard").select("shard", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("part"), "slots")
+    own = index.references.select("*", shard).join(F.broadcast(groups), "shard")  # a row per shard
+    own = own.withColumn("part", F.pmod(F.xxhash64("doc_id", "lo"), F.col("groups")))
+    names = index.references.columns
+
+    def run(references: pa.Table, filters: pa.Table) -> pa.Table:
+        references = references.select(names)
+        if not len(references) or not len(filters):
+            return references.slice(0, 0)
+        held = CuckooFilter(np.frombuffer(filters["slots"][0].as_py(), np.uint16).reshape(-1, SLOTS))
+        return references.filter(pa.array(held.contains(references["hi"].to_numpy().view(np.uint64))))
+
+    return own.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part")).applyInArrow(run, index.references.schema)
+
+
 def _may_repeat(index: LineIndex) -> DataFrame:
-    """References that their shard's filter lets through; all of them if the filters are too large to send to every task."""
+    """References that their shard's filter lets through."""
     size = index.filters.agg(F.sum(F.octet_length("slots"))).first()[0] or 0
     if size > FILTER_BYTES:
-        return index.references
+        return _filtered_by_shard(index)
     shards = index.shards
     filters = index.references.sparkSession.sparkContext.broadcast({r["shard"]: bytes(r["slots"]) for r in index.filters.collect()})
 
