@@ -253,6 +253,19 @@ def test_beams_widen_for_planted_links():
     assert (500, 5) in set(zip(*(x.tolist() for x in graph.within(searches, 0.95)), strict=True))
 
 
+def test_graphs_of_many_layers():
+    """More nodes than two layers hold: the upper ones are larger than the first batch of the lowest."""
+    rng = np.random.default_rng(3)
+    nodes = rng.normal(size=(9000, 8)).astype(np.float32)
+    nodes /= np.linalg.norm(nodes, axis=1, keepdims=True)
+    graph = vectors.SmallWorld(nodes)
+    assert len(graph.layers[-2]) > vectors.BATCH
+    searches = nodes[::45]
+    linked = set(zip(*np.nonzero(searches @ nodes.T >= 0.95), strict=True))
+    found = set(zip(*graph.within(searches, 0.95), strict=True))
+    assert found <= linked and len(found) >= 0.99 * len(linked)
+
+
 def test_url_rules_and_models(make):
     good = [f"http://news{i}.example.org/story/{i}" for i in range(60)]
     bad = [f"http://x{i}.example.com/de/casino-pills-{i}" for i in range(60)]
