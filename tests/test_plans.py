@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from trailspark.plans import points, reports
+from trailspark.plans import points, quality, reports
 
 
 def _plan(df) -> str:
@@ -31,3 +31,8 @@ def test_points_are_shuffled_once_by_series_and_hour(spark, small_root):
     scans = plan.count("FileScan parquet")
     assert scans >= 1
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_rows_that_occur_once_are_not_counted_whole(spark, small_root):
+    plan = _plan(quality.exact_duplicate_points(spark, small_root))
+    assert "LeftSemi" in plan and re.search(r"HashAggregate\(keys=\[_hash", plan)

@@ -77,9 +77,15 @@ def quarantine_bad_points(spark: SparkSession, root: str, out_dir: str | None =
 
 
 def exact_duplicate_points(spark: SparkSession, root: str) -> DataFrame:
-    """Feed rows that occur more than once with every column equal."""
+    """Feed rows that occur more than once with every column equal.
+
+    Most rows occur once.  Counting their hashes first keeps them out of the tables in
+    memory that whole rows are counted in.
+    """
     tp = tables.track_points(spark, root)
-    counted = tp.groupBy(*tp.columns).agg(F.count(F.lit(1)).alias("copies"))
+    hashed = tp.withColumn("_hash", F.xxhash64(*tp.columns))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_hash")
+    counted = hashed.join(repeated, "_hash", "left_semi").groupBy(*tp.columns).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1).select(
         "file_path", "time", "lat", "lon", "ele", "received_at", "copies"
     )
