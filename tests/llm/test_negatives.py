@@ -1,6 +1,7 @@
 """Hard negatives compared with all pairs."""
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -38,6 +39,31 @@ def test_planes_and_tables_give_inner_products():
     assert (negatives.scores(negatives.bit_planes(zeros), negatives.subset_sums(zeros)) == 0).all()
 
 
+@pytest.mark.parametrize("largest", [200, 2**16, 2**29])
+def test_products_are_exact_at_any_size(largest):
+    rng = np.random.default_rng(4)
+    a, c = rng.integers(-largest, largest, (70, 24)), rng.integers(-largest, largest, (90, 24))
+    found = negatives.products(c, a)
+    assert found.dtype == (np.float32 if largest == 200 else np.float64 if largest == 2**16 else np.int64)
+    assert (found.astype(np.int64) == c @ a.T).all()
+
+
+def test_best_rows_are_kept_in_place():
+    # The time of an addition may depend on the rows it brings, not on all slots held.
+    rng = np.random.default_rng(5)
+    best = negatives._Best(np.full(40_000, -100), 3)
+    slot, score = rng.integers(0, 40_000, 300_000), rng.integers(-100, 100, 300_000)
+    began = time.process_time()
+    for at in range(0, len(slot), 300):
+        part = slice(at, at + 300)
+        best.add(slot[part], score[part], np.arange(len(slot))[part])
+    assert time.process_time() - began < 3
+    expected = sorted(zip(slot.tolist(), (-score).tolist(), range(len(slot)), strict=True))
+    expected = [e for i, e in enumerate(expected) if i < 3 or expected[i - 3][0] != e[0]]
+    found = [r for batch in best.rows() for r in zip(*(batch[c].to_pylist() for c in ("slot", "score", "id")), strict=True)]
+    assert found == [(s, -n, i) for s, n, i in expected]
+
+
 @pytest.mark.parametrize("at_once", [65_536, 3])
 def test_given_vectors(spark, odd_root, monkeypatch, at_once):
     monkeypatch.setattr(negatives, "ANCHORS_AT_ONCE", at_once)

@@ -1,10 +1,14 @@
 """Hard negatives: vectors of another label that score close below a positive.
 
-Scores are exact inner products of integer vectors, computed by the method of
-Four Russians.  For each eight dimensions of an anchor, the sums of all 256
-subsets of its components are laid down in a table.  A candidate's components are
-stored as bit planes: one bit of eight components is a byte, and that byte is the
-place of their sum in the table.  A score is the planes' sums, shifted and added.
+Scores are exact inner products of integer vectors.  Blocks of candidates and
+anchors are multiplied as matrices of floating-point numbers, as long as every sum
+that can occur is a whole number without rounding.
+
+Larger components take the method of Four Russians.  For each eight dimensions of
+an anchor, the sums of all 256 subsets of its components are laid down in a table.
+A candidate's components are stored as bit planes: one bit of eight components is a
+byte, and that byte is the place of their sum in the table.  A score is the planes'
+sums, shifted and added.
 
 Anchors go to the candidates in batches of bounded size.  Each task keeps only the
 best few candidates of every anchor, and these are ranked across tasks.
@@ -24,8 +28,9 @@ from trailspark.llm.shared import written
 
 ANCHORS_AT_ONCE = 65_536
 ROWS_A_TASK = 8_192
-_ANCHOR_BLOCK = 64
+_ANCHOR_BLOCK = 512
 _CANDIDATE_BLOCK = 2_048
+_TABLES_AT_ONCE = 64
 _SUBSETS = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.int64)
 
 
@@ -61,24 +66,56 @@ def scores(planes: np.ndarray, sums: np.ndarray) -> np.ndarray:
     return total
 
 
+def products(candidates: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Exact inner products of all candidates with all anchors, both rows of integers: candidates, anchors."""
+    # The products of two vectors add up to at most the product of their lengths, whatever their signs.
+    lengths = [np.sqrt(np.square(rows, dtype=np.float64).sum(axis=1).max(initial=1)) for rows in (candidates, anchors)]
+    bound = 1.001 * max(lengths[0] * lengths[1], *lengths)
+    if bound < 2**53:
+        kind = np.float32 if bound < 2**24 else np.float64
+        return candidates.astype(kind) @ anchors.astype(kind).T
+    planes = bit_planes(candidates)
+    return np.hstack([scores(planes, subset_sums(anchors[at : at + _TABLES_AT_ONCE])) for at in range(0, len(anchors), _TABLES_AT_ONCE)])
+
+
+def _rounded_down(limits: np.ndarray, kind: np.dtype) -> np.ndarray:
+    """``limits`` as numbers of type ``kind``, none of them larger than before."""
+    if kind == np.int64:
+        return limits
+    near = limits.astype(kind)
+    return np.where(np.abs(near) < (2**24 if kind == np.float32 else 2**53), near, np.nextafter(near, kind.type(-np.inf)))
+
+
 class _Best:
     """The best ``k`` candidates of each slot: highest score first, then smallest id."""
 
     def __init__(self, low: np.ndarray, k: int) -> None:
         self.low, self.k = low.copy(), k
-        self.slot, self.score, self.id = (np.zeros(0, np.int64) for _ in range(3))
+        self.n = np.zeros(len(low), np.int64)
+        self.score, self.id = np.zeros((len(low), k), np.int64), np.zeros((len(low), k), np.int64)
 
     def add(self, slot: np.ndarray, score: np.ndarray, ids: np.ndarray) -> None:
         if not len(slot):
             return
-        slot, score, ids = np.concatenate([self.slot, slot]), np.concatenate([self.score, score]), np.concatenate([self.id, ids])
+        changed = np.unique(slot)
+        row, place = np.nonzero(np.arange(self.k) < self.n[changed, None])
+        row = changed[row]
+        slot, score, ids = np.concatenate([row, slot]), np.concatenate([self.score[row, place], score]), np.concatenate([self.id[row, place], ids])
         order = np.lexsort((ids, -score, slot))
         slot, score, ids = slot[order], score[order], ids[order]
         place = np.arange(len(slot)) - np.searchsorted(slot, slot)
         kept = place < self.k
-        self.slot, self.score, self.id = slot[kept], score[kept], ids[kept]
-        full = place == self.k - 1
-        self.low[slot[full]] = np.maximum(self.low[slot[full]], score[full])
+        slot, place = slot[kept], place[kept]
+        self.score[slot, place], self.id[slot, place] = score[kept], ids[kept]
+        np.maximum.at(self.n, slot, place + 1)
+        full = changed[self.n[changed] == self.k]
+        self.low[full] = np.maximum(self.low[full], self.score[full, self.k - 1])
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(self.n), 1 << 16):
+            row, place = np.nonzero(np.arange(self.k) < self.n[start : start + (1 << 16), None])
+            row += start
+            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(self.id[row, place]), pa.array(self.score[row, place])], ["slot", "id", "score"])
 
 
 def _search(candidates: DataFrame, anchors: pa.Table, slots: pa.Table, same_label: bool, k: int) -> DataFrame:
@@ -100,28 +137,32 @@ def _search(candidates: DataFrame, anchors: pa.Table, slots: pa.Table, same_labe
         vectors, ids, labels, anchor, low, high = sent.value
         best = _Best(low, k)
         first_slot = np.searchsorted(anchor, np.arange(len(ids) + 1))
-        each = int(np.diff(first_slot).max(initial=0))
+        turns = np.diff(first_slot)
         for batch in batches:
             # Components beyond the anchors' dimensions meet only zeros.
             rows = _matrix(pc.list_slice(batch["vector"], 0, max(1, width)), width)
             for start in range(0, len(rows), _CANDIDATE_BLOCK):
                 block = slice(start, start + _CANDIDATE_BLOCK)
-                planes, own, label = bit_planes(rows[block]), batch["id"].to_numpy()[block], batch["label"].to_numpy()[block]
-                largest = int(np.abs(rows[block]).max(initial=0))
+                own, label = batch["id"].to_numpy()[block], batch["label"].to_numpy()[block]
                 for at in range(0, len(ids), _ANCHOR_BLOCK):
-                    chosen = vectors[at : at + _ANCHOR_BLOCK]
-                    narrow = 4 * (largest + 1) * int(np.abs(chosen).sum(axis=1).max()) < 2**31
-                    found = scores(planes, subset_sums(chosen).astype(np.int32 if narrow else np.int64))
-                    alike = label[:, None] == labels[at : at + _ANCHOR_BLOCK]
-                    fits = alike & (own[:, None] != ids[at : at + _ANCHOR_BLOCK]) if same_label else ~alike
-                    for turn in range(each):
-                        slot = first_slot[at : at + len(chosen)] + turn
-                        used = np.flatnonzero(slot < first_slot[at + 1 : at + len(chosen) + 1])
-                        slot = slot[used]
-                        part = found[:, used]
-                        row, column = np.nonzero(fits[:, used] & (part >= best.low[slot]) & (part <= high[slot]))
-                        best.add(slot[column], part[row, column].astype(np.int64), own[row])
-        yield pa.RecordBatch.from_arrays([pa.array(best.slot), pa.array(best.id), pa.array(best.score)], ["slot", "id", "score"])
+                    chosen = np.arange(at, min(at + _ANCHOR_BLOCK, len(ids)))
+                    chosen = chosen[turns[chosen] > 0]
+                    if not len(chosen):
+                        continue
+                    found = products(rows[block], vectors[chosen])
+                    # What reaches none of an anchor's slots is ruled out before anything else is looked at.
+                    least = np.minimum.reduceat(best.low[first_slot[chosen[0]] : first_slot[chosen[-1] + 1]], first_slot[chosen] - first_slot[chosen[0]])
+                    row, column = np.divmod(np.flatnonzero(found >= _rounded_down(least, found.dtype)), len(chosen))
+                    score, to = found[row, column].astype(np.int64), chosen[column]
+                    alike = label[row] == labels[to]
+                    fits = alike & (own[row] != ids[to]) if same_label else ~alike
+                    row, score, to = row[fits], score[fits], to[fits]
+                    each = turns[to]
+                    slot = np.repeat(first_slot[to] - (np.cumsum(each) - each), each) + np.arange(each.sum())
+                    row, score = np.repeat(row, each), np.repeat(score, each)
+                    fits = (score >= best.low[slot]) & (score <= high[slot])
+                    best.add(slot[fits], score[fits], own[row[fits]])
+        yield from best.rows()
 
     found = candidates.mapInArrow(run, "slot bigint, id bigint, score bigint")
     order = Window.partitionBy("slot").orderBy(F.desc("score"), "id")
