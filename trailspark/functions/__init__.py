@@ -10,6 +10,7 @@ from trailspark.functions.paths import (
     folder,
     loadable_athlete,
     loadable_file_name,
+    loadable_path,
     matching_types,
 )
 from trailspark.functions.time import epoch_seconds, strip_blanks, utc_date, utc_year
@@ -32,6 +33,7 @@ __all__ = [
     "haversine_m",
     "loadable_athlete",
     "loadable_file_name",
+    "loadable_path",
     "matching_types",
     "speed_kmh",
     "strip_blanks",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailspark.functions import coordinate_deltas, haversine_m, speed_kmh
-from trailspark.operators.series import DEFAULT_BUCKET_SECONDS, previous_in_series, with_time_bucket
+from trailspark.operators.series import BUCKET, DEFAULT_BUCKET_SECONDS, SERIES_KEYS, previous_in_series, with_time_bucket
 
 
 def leg_columns(prev: str) -> dict[str, Column]:
@@ -30,7 +30,9 @@ def first_speed_pass(points: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SEC
     Adds ``_bucket``, ``dt``, ``d_m``, ``speed_kmh`` and the struct ``_prev1``
     (previous epoch, latitude and longitude) for callers that need it.
     """
-    bucketed = with_time_bucket(points, bucket_seconds)
+    # Dealt out once: the windows, carries and joins of every pass read this one shuffle, so
+    # paths and times are parsed a single time.
+    bucketed = with_time_bucket(points, bucket_seconds).repartition(*SERIES_KEYS, BUCKET)
     with_prev = previous_in_series(bucketed, ["epoch_s", "lat", "lon"], "_prev1")
     return with_prev.withColumns(leg_columns("_prev1"))
 

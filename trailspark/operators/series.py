@@ -30,11 +30,18 @@ SERIES_ORDER: tuple[str, ...] = ("epoch_s", "file_path", "lat", "lon", "ele", "a
 
 BUCKET = "_bucket"
 DEFAULT_BUCKET_SECONDS = 3600
+# Bucket of rows without a time.
+NO_BUCKET = -(1 << 62)
 
 
 def with_time_bucket(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, epoch_col: str = "epoch_s") -> DataFrame:
-    """Add the time bucket column used to split series across tasks."""
-    return df.withColumn(BUCKET, F.floor(F.col(epoch_col) / F.lit(bucket_seconds)).cast("bigint"))
+    """Add the time bucket column used to split series across tasks.
+
+    It is never null: joins on a nullable key filter some of their inputs for it, and the
+    points of these would then be read and shuffled a second time.
+    """
+    bucket = F.floor(F.col(epoch_col) / F.lit(bucket_seconds)).cast("bigint")
+    return df.withColumn(BUCKET, F.coalesce(bucket, F.lit(NO_BUCKET)))
 
 
 def bucket_window(keys: Sequence[str] = SERIES_KEYS, order: Sequence[str] = SERIES_ORDER):

@@ -19,7 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailspark.functions import loadable_athlete, loadable_file_name, matching_types
+from trailspark.functions import folder, loadable_file_name, loadable_path, matching_types
 
 FLAT_COLUMNS = ("file_path", "time", "lat", "lon", "ele", "atemp", "cad", "hr", "stray_text")
 LOADED_COLUMNS = ("file_path", "athlete", "activity_type", "time", "lat", "lon", "ele", "atemp", "cad", "hr")
@@ -59,10 +59,11 @@ def load_points(
     types = list(types)
     wanted = [a for a in (athletes or [])]
     path = F.col("file_path")
-    tagged = flat.withColumn("athlete", loadable_athlete(path)).where(F.col("athlete").isNotNull())
+    tagged = flat.where(loadable_path(path)).withColumn("athlete", F.coalesce(folder(path), F.lit("")))
     if wanted:
         tagged = tagged.where(F.col("athlete").isin(wanted))
     if drop_stray_text:
         tagged = tagged.where(F.col("stray_text").isNull())
+    # Neither tag can be null, so joins on them have nothing to filter for.
     typed = tagged.withColumn("activity_type", F.explode(matching_types(loadable_file_name(path), types)))
     return typed.select(*LOADED_COLUMNS)
