@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from trailspark.llm import passages, shared
+from trailspark.llm import passages, quality, shared
 from trailspark.llm.text import mix
 
 
@@ -35,3 +35,17 @@ def test_unique_passages_are_not_moved(make, monkeypatch):
     assert removed == {i: len(shared_text) if i == 1 else 0 for i in range(8)}
     assert stored["anchors"].where("doc_id > 1").count() == 0
     assert "Exchange" not in plans["anchors"]
+
+
+def test_pairs_of_one_text_are_not_moved(make, monkeypatch):
+    # Made up for the test: two texts share three words, everything else stands in one text only.
+    docs = make([(" ".join([f"{i}x{k}" for k in range(300)] + ["alpha beta gamma"]),) for i in range(2)], "text string")
+    spelling = docs.sparkSession.sparkContext.broadcast(np.zeros(quality.SYMBOLS**quality.ORDER, np.float16))
+    moved = []
+    # Grouping is what moves the rows.
+    group = type(docs).groupBy
+    monkeypatch.setattr(type(docs), "groupBy", lambda table, *columns: moved.append(table) or group(table, *columns))
+    counts = quality.count_words(docs, spelling)
+    # The shared pairs are: alpha beta, beta gamma, and gamma with the end of the text.
+    assert counts.where("next is not null").count() == 3
+    assert moved[0].where("next is not null").count() < 10
