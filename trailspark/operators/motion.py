@@ -32,7 +32,7 @@ def first_speed_pass(points: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SEC
     """
     # Dealt out once: the windows, carries and joins of every pass read this one shuffle, so
     # paths and times are parsed a single time.
-    bucketed = with_time_bucket(points, bucket_seconds).repartition(*SERIES_KEYS, BUCKET)
+    bucketed = with_time_bucket(points, bucket_seconds).repartition(BUCKET, *SERIES_KEYS)
     with_prev = previous_in_series(bucketed, ["epoch_s", "lat", "lon"], "_prev1")
     return with_prev.withColumns(leg_columns("_prev1"))
 

@@ -45,7 +45,7 @@ def with_time_bucket(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 
 
 def bucket_window(keys: Sequence[str] = SERIES_KEYS, order: Sequence[str] = SERIES_ORDER):
-    return Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    return Window.partitionBy(BUCKET, *keys).orderBy(*order)
 
 
 def previous_in_series(
@@ -62,7 +62,7 @@ def previous_in_series(
     Inside a bucket this is a plain ``lag``; the first row of a bucket takes
     the last row of the nearest earlier non-empty bucket from the carry table.
     """
-    part = [*keys, BUCKET]
+    part = [BUCKET, *keys]
     last_of_bucket = df.groupBy(*part).agg(
         F.max(F.struct(F.struct(*order).alias("k"), F.struct(*fields).alias("v"))).alias("_last")
     )
@@ -87,7 +87,7 @@ def next_in_series(
 
     The last row of a bucket takes the first row of the nearest later non-empty bucket.
     """
-    part = [*keys, BUCKET]
+    part = [BUCKET, *keys]
     first_of_bucket = df.groupBy(*part).agg(
         F.min(F.struct(F.struct(*order).alias("k"), F.struct(*fields).alias("v"))).alias("_first")
     )
@@ -121,7 +121,7 @@ def segmented_running_totals(
     ``flag`` must be 0 or 1, and a flagged row must start a new time value
     (no earlier row of the series shares its time), as pause flags do.
     """
-    part = [*keys, BUCKET]
+    part = [BUCKET, *keys]
     upto = Window.partitionBy(*part).orderBy(epoch_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     same_time = Window.partitionBy(*part, epoch_col)
     whole = Window.partitionBy(*part)
@@ -199,7 +199,7 @@ def latest_flagged(
     NULL before the first such row of a series.  Rows up to the next flagged
     one share the value, so it names the run they belong to, also across buckets.
     """
-    part = [*keys, BUCKET]
+    part = [BUCKET, *keys]
     here = F.when(F.col(flag), F.struct(*order))
     before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = df.groupBy(*part).agg(F.max(here).alias("_last")).select(

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailspark.functions import coordinate_deltas, epoch_seconds
-from trailspark.operators.blocks import DEFAULT_PAUSE_MINUTES, block_legs, mark_pauses, number_blocks, summarize_blocks
+from trailspark.operators.blocks import DEFAULT_PAUSE_MINUTES, mark_pauses, split_into_blocks, summarize_blocks
 from trailspark.operators.motion import drop_points_at_rest, first_speed_pass, rest_threshold
 from trailspark.operators.series import DEFAULT_BUCKET_SECONDS
 from trailspark.sources import tables
@@ -82,8 +82,7 @@ def enrich(loaded: DataFrame, params: Params) -> DataFrame:
     """Steps 2-6 on loaded points: every per-point column of the pipeline."""
     if params.collapse_copies:
         return _enrich_collapsed(loaded, params)
-    marked = mark_pauses(kept_points(loaded, params), params.pause_minutes)
-    return number_blocks(block_legs(marked))
+    return split_into_blocks(kept_points(loaded, params), params.pause_minutes)
 
 
 def _enrich_collapsed(loaded: DataFrame, params: Params) -> DataFrame:
@@ -99,7 +98,7 @@ def _enrich_collapsed(loaded: DataFrame, params: Params) -> DataFrame:
     counted = counted.withColumn(
         "_copies", F.when(limit.isNull() | (limit <= 0), F.col("_copies")).otherwise(F.lit(1))
     )
-    distinct = number_blocks(block_legs(mark_pauses(kept_points(counted, params), params.pause_minutes)))
+    distinct = split_into_blocks(kept_points(counted, params), params.pause_minutes)
     copy_no = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
     expanded = distinct.select("*", copy_no.alias("_copy")).drop("_copies")
     extra = F.col("_copy") > 1
