@@ -30,16 +30,16 @@ def coordinate_deltas(lat: Column, lon: Column, prev_lat: Column, prev_lon: Colu
 def haversine_m(lat: Column, lon: Column, prev_lat: Column, prev_lon: Column) -> Column:
     """Metres between a point and its predecessor; 0 when the leg is unknown.
 
-    ``a`` is capped at 1 so rounding near antipodes cannot produce NaN; the
-    cap keeps NULL as NULL (``least`` would not).
+    ``a`` is capped at 1 so rounding near antipodes cannot produce NaN, and is 0
+    for an unknown leg.  It is kept short: Spark writes out every use of it, and
+    a JVM runs very long generated methods without compiling them.
     """
     lat_r, prev_lat_r = F.radians(lat), F.radians(prev_lat)
     d = coordinate_deltas(lat, lon, prev_lat, prev_lon)
     half_dlat, half_dlon = d["dlat_rad"] / 2.0, d["dlon_rad"] / 2.0
-    a = F.sin(half_dlat) * F.sin(half_dlat) + F.cos(lat_r) * F.cos(prev_lat_r) * F.sin(half_dlon) * F.sin(half_dlon)
-    a = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
-    central_angle = 2.0 * F.atan2(F.sqrt(a), F.sqrt(1.0 - a))
-    return F.coalesce(F.lit(EARTH_RADIUS_M) * central_angle, F.lit(0.0))
+    a = F.pow(F.sin(half_dlat), 2.0) + F.cos(lat_r) * F.cos(prev_lat_r) * F.pow(F.sin(half_dlon), 2.0)
+    a = F.least(F.coalesce(a, F.lit(0.0)), F.lit(1.0))
+    return F.lit(EARTH_RADIUS_M) * (2.0 * F.atan2(F.sqrt(a), F.sqrt(1.0 - a)))
 
 
 def speed_kmh(distance_m: Column, dt_s: Column) -> Column:
